@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators import features as FE
+from riskweave.session import materialize
 from riskweave.sources.tables import read_table, usable_events
 
 
-def log_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct access-log events with an entity and a time."""
-    return usable_events(read_table(spark, data_dir, "access_log"))
+def log_events(spark: SparkSession, data_dir: str, stored: bool = True) -> DataFrame:
+    """Distinct access-log events with an entity and a time.
+
+    With ``stored`` the clean log is written once (Parquet in the checkpoint
+    folder) so the many branches of a job scan it instead of de-duplicating
+    the raw log again each time.
+    """
+    ev = usable_events(read_table(spark, data_dir, "access_log"))
+    return materialize(ev, "clean-log") if stored else ev
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +46,7 @@ def _pick(spark, data_dir, *cols) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = log_events(spark, data_dir)
+    ev = log_events(spark, data_dir, stored=False)
     cal = FE.calendar_columns(F.col("timestamp"))
     return ev.select("event_id", "entity_id", *[c.alias(n) for n, c in cal.items()])
 
@@ -47,7 +54,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def command_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskweave.functions import command_stats as stats
     n, d = stats(F.col("command_sequence"))
-    return log_events(spark, data_dir).select("event_id", "entity_id", n.alias("num_commands"),
+    return log_events(spark, data_dir, stored=False).select("event_id", "entity_id", n.alias("num_commands"),
                                               d.alias("command_diversity"))
 
 

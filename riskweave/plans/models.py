@@ -21,7 +21,7 @@ from riskweave.operators import training as T
 from riskweave.operators import treeshap as TS
 from riskweave.plans import pipeline as PL
 from riskweave.plans.features import log_events
-from riskweave.session import cut_lineage, state_dir
+from riskweave.session import materialize, state_dir
 from riskweave.sources.tables import read_table
 
 QUERY_PARAMS = PL.FitParams(detector_rounds=20, classifier_trees=30, iso_trees=50)
@@ -40,7 +40,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    mm = cut_lineage(_matrix(spark, data_dir))
+    mm = materialize(_matrix(spark, data_dir))
     stats = T.fit_standardizer(mm.filter(F.col("y_binary") == 0))
     return T.apply_standardizer(mm, stats).select("event_id", "scaled")
 
@@ -50,7 +50,7 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
-    attacks = cut_lineage(_matrix(spark, data_dir).filter(F.col("y_binary") == 1)
+    attacks = materialize(_matrix(spark, data_dir).filter(F.col("y_binary") == 1)
                           .select("event_id", "y_multi", "features"))
     return T.smote(attacks)
 
@@ -61,7 +61,7 @@ def _prepared(spark, data_dir):
 
 def _normal_scaled(prep: DataFrame):
     normal = prep.filter((F.col("split") == "train") & (F.col("y_binary") == 0))
-    stats = cut_lineage(T.fit_standardizer(normal))
+    stats = materialize(T.fit_standardizer(normal))
     return T.apply_standardizer(normal, stats), stats
 
 
@@ -141,11 +141,11 @@ def attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full run: fit, score the hold-out, write alerts, entity risk and metrics; return alerts."""
     out = out_dir or state_dir(spark, f"run-{uuid.uuid4().hex}")
-    feats = cut_lineage(_features(spark, data_dir))
+    feats = materialize(_features(spark, data_dir))
     prep = PL.prepare(feats, QUERY_PARAMS)
     models = PL.fit(prep, QUERY_PARAMS)
     scored = PL.score(models, prep.filter(F.col("split") == "test"))
-    alerts = cut_lineage(PL.alerts(feats, scored))
+    alerts = materialize(PL.alerts(feats, scored))
     alerts.write.mode("overwrite").parquet(f"{out}/alerts")
     alerts.write.mode("overwrite").json(f"{out}/alerts_json")
     A.entity_risk(alerts).write.mode("overwrite").json(f"{out}/entity_risk")
@@ -197,7 +197,7 @@ def score_live_rows(models: PL.DetectionModels, log: DataFrame, live_seen: DataF
 def fitted_models(spark: SparkSession, data_dir: str, models_path: str | None = None):
     if models_path is not None:
         return PL.load(models_path)
-    feats = cut_lineage(FE.build_features(log_events(spark, data_dir)))
+    feats = materialize(FE.build_features(log_events(spark, data_dir)))
     return PL.fit(PL.prepare(feats, QUERY_PARAMS), QUERY_PARAMS)
 
 

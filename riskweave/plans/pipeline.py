@@ -27,7 +27,7 @@ from riskweave.operators import models as M
 from riskweave.operators import scoring as S
 from riskweave.operators import training as T
 from riskweave.operators import treeshap as TS
-from riskweave.session import cut_lineage
+from riskweave.session import materialize
 
 MIN_SEQUENCE_ROWS = 100
 
@@ -62,13 +62,13 @@ def prepare(features: DataFrame, params: FitParams = FitParams()) -> DataFrame:
     mm = FE.model_matrix(features)
     split = T.stratified_split(mm, params.test_share, params.seed).select("event_id", "split")
     seq = FE.event_sequences(features).select("event_id", "sequence")
-    return cut_lineage(mm.join(split, "event_id").join(seq, "event_id"))
+    return materialize(mm.join(split, "event_id").join(seq, "event_id"))
 
 
 def fit(prepared: DataFrame, params: FitParams = FitParams()) -> DetectionModels:
     train = prepared.filter(F.col("split") == "train")
     normal = train.filter(F.col("y_binary") == 0)
-    scaler = cut_lineage(T.fit_standardizer(normal))
+    scaler = materialize(T.fit_standardizer(normal))
     scaled_normal = T.apply_standardizer(normal, scaler)
     iso = M.IsolationForest(n_trees=params.iso_trees, seed=params.seed).fit(scaled_normal)
     ocs = M.KernelMeanOneClass(seed=params.seed).fit(scaled_normal)

@@ -62,6 +62,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Later branches then scan a columnar table (with column pruning and filter
+    pushdown) instead of recomputing the lineage; the write also cuts the
+    lineage for executor loss.
+    """
+    import uuid
+    spark = df.sparkSession
+    path = state_dir(spark, f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` holds at most ``max_rows`` rows.
 

@@ -39,11 +39,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType,
 def distinct_events(log_df: DataFrame) -> DataFrame:
     """One row per event_id.
 
-    Rows equal in event_id are exact copies, so keeping any one is exact. The
-    aggregation collapses copies map-side before the shuffle, so even a huge
-    group of copies never lands whole in one task.
+    Rows equal in event_id are exact copies, so dropping repeated rows is
+    exact. It is a hash aggregate on the row, partial before the shuffle, so
+    even a huge group of copies never lands whole in one task.
     """
-    return log_df.dropDuplicates(["event_id"])
+    return log_df.distinct()
 
 
 def usable_events(log_df: DataFrame) -> DataFrame:
