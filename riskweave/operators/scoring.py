@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions import round_half_up, timestamp_text
+from riskweave.session import materialize
 
 DETECTOR_WEIGHT = 0.6
 ERROR_WEIGHT = 0.4
@@ -22,7 +23,8 @@ def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
     are counted, and the bracket is narrowed until few enough rows remain to
     be sorted.
     """
-    vals = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
+    vals = materialize(df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull()),
+                       "quantile-input")
     m = vals.count()
     if m == 0:
         return None

@@ -85,7 +85,8 @@ def fit(prepared: DataFrame, params: FitParams = FitParams()) -> DetectionModels
     models = DetectionModels(scaler, iso, ocs, detector, labels, classifier)
     if normal.count() > MIN_SEQUENCE_ROWS:
         models.seq = M.SequenceReconstruction(params.pca_components).fit(normal, scaler)
-        errs = models.seq.error(prepared.select("event_id", "sequence", "y_binary", "split"))
+        errs = materialize(models.seq.error(prepared.select("event_id", "sequence", "y_binary",
+                                                             "split")).drop("sequence"), "seq-errors")
         ref = errs.withColumn("err", F.col("seq_error")).withColumn(
             "is_reference", (F.col("split") == "train") & (F.col("y_binary") == 0))
         thr, div, _ = S.normalize_error(ref)
