@@ -55,8 +55,8 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.smote(attacks)
 
 
-def _prepared(spark, data_dir):
-    return PL.prepare(_features(spark, data_dir), QUERY_PARAMS)
+def _prepared(spark, data_dir, sequences: bool = False):
+    return PL.prepare(_features(spark, data_dir), QUERY_PARAMS, sequences=sequences)
 
 
 def _normal_scaled(prep: DataFrame):
@@ -115,7 +115,7 @@ def attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    prep = _prepared(spark, data_dir)
+    prep = _prepared(spark, data_dir, sequences=True)
     normal, stats = _normal_scaled(prep)
     seq = M.SequenceReconstruction(QUERY_PARAMS.pca_components).fit(normal, stats)
     return seq.error(prep.select("event_id", "split", "sequence")).select("event_id", "split",
@@ -161,7 +161,7 @@ def train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, load back and score the hold-out both ways; scores must agree."""
     path = state_dir(spark, f"models-{uuid.uuid4().hex}")
-    prep = _prepared(spark, data_dir)
+    prep = _prepared(spark, data_dir, sequences=True)
     models = PL.fit(prep, QUERY_PARAMS)
     PL.save(models, path)
     loaded = PL.load(path)

@@ -57,12 +57,15 @@ class DetectionModels:
     trees: list = field(default_factory=list)
 
 
-def prepare(features: DataFrame, params: FitParams = FitParams()) -> DataFrame:
-    """Model matrix with split and sequences, materialised once in the checkpoint folder."""
-    mm = FE.model_matrix(features)
+def prepare(features: DataFrame, params: FitParams = FitParams(),
+            sequences: bool = True) -> DataFrame:
+    """Model matrix with split (and sequences), materialised once in the checkpoint folder."""
+    mm = materialize(FE.model_matrix(features), "model-matrix")
     split = T.stratified_split(mm, params.test_share, params.seed).select("event_id", "split")
-    seq = FE.event_sequences(features).select("event_id", "sequence")
-    return materialize(mm.join(split, "event_id").join(seq, "event_id"))
+    out = mm.join(split, "event_id")
+    if sequences:
+        out = out.join(FE.event_sequences(features).select("event_id", "sequence"), "event_id")
+    return materialize(out, "prepared")
 
 
 def fit(prepared: DataFrame, params: FitParams = FitParams()) -> DetectionModels:
