@@ -98,6 +98,24 @@ def first_use_ids(events: DataFrame, value_col: str) -> DataFrame:
     return first.select(F.col("_f.event_id").alias("event_id"))
 
 
+def first_use_markers(ev: DataFrame, chunk_seconds: int) -> DataFrame:
+    """One marker row per entity's first event with each address and each device.
+
+    Markers carry the first event's (entity_id, chunk, event_id) and a 1 in
+    ``_mk_ip`` or ``_mk_dev``; they are partial aggregates, so only one row per
+    (entity, value) moves.
+    """
+    def first(col, flag):
+        f = (ev.groupBy("entity_id", col).agg(F.min(F.struct("_us", "event_id")).alias("_f"))
+             .select("entity_id", F.col("_f._us").alias("_fu"), F.col("_f.event_id").alias("event_id")))
+        return f.select("entity_id", floor_div(floor_div(F.col("_fu"), 1_000_000), chunk_seconds)
+                        .alias("_chunk"), "event_id",
+                        F.lit(1 if flag == "ip" else 0).alias("_mk_ip"),
+                        F.lit(1 if flag == "dev" else 0).alias("_mk_dev"),
+                        F.lit(0).alias("_real"), F.lit(False).alias("_halo"))
+    return first("source_ip", "ip").unionByName(first("device_fingerprint", "dev"))
+
+
 def entity_statistics(events: DataFrame) -> DataFrame:
     """Whole-history statistics per entity, as partial aggregates merged after the shuffle."""
     hour = F.hour("timestamp")
@@ -132,15 +150,23 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
         raise ValueError("chunk_seconds must cover the longest trailing window")
     ev = with_time_keys(events.select(*LOG_COLUMNS), chunk_seconds)
 
-    new_ip = first_use_ids(ev, "source_ip").withColumn("is_new_ip", F.lit(1))
-    new_dev = first_use_ids(ev, "device_fingerprint").withColumn("is_new_device", F.lit(1))
-    flagged = (ev.join(new_ip, "event_id", "left").join(new_dev, "event_id", "left")
-               .withColumn("is_new_ip", F.coalesce("is_new_ip", F.lit(0)))
-               .withColumn("is_new_device", F.coalesce("is_new_device", F.lit(0)))
-               .withColumn("_fail", (F.col("action_status") == "failure").cast("int"))
-               .withColumn("_fail", F.coalesce("_fail", F.lit(0))))
-
     part = ["entity_id", "_chunk"]
+    rows = (_with_halo(ev.withColumn("_fail", F.coalesce(
+        (F.col("action_status") == "failure").cast("int"), F.lit(0))))
+        .withColumn("_real", F.lit(1)))
+    # First use of an address or device: one marker row per (entity, value), sent to the
+    # chunk of that first event, so the flag travels with the single shuffle below.
+    markers = first_use_markers(ev, chunk_seconds)
+    both = rows.unionByName(markers, allowMissingColumns=True).repartition(*part)
+    per_event = Window.partitionBy("entity_id", "_chunk", "event_id")
+    flagged = (both.withColumn("is_new_ip", F.coalesce(F.max("_mk_ip").over(per_event), F.lit(0)))
+               .withColumn("is_new_device", F.coalesce(F.max("_mk_dev").over(per_event), F.lit(0)))
+               .filter(F.col("_real") == 1).drop("_real", "_mk_ip", "_mk_dev"))
+    flagged = flagged.withColumn("is_new_ip", F.when(F.col("_halo"), F.lit(0))
+                                 .otherwise(F.col("is_new_ip")).cast("int")) \
+        .withColumn("is_new_device", F.when(F.col("_halo"), F.lit(0))
+                    .otherwise(F.col("is_new_device")).cast("int"))
+
     order = Window.partitionBy(*part).orderBy("_us", "event_id")
     run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -161,13 +187,17 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
     }
     for name, w in ROLLING_WINDOWS.items():
         cols["_old_" + name] = F.count(F.lit(1)).over(older_than(w))
-    local = _with_halo(flagged).withColumns(cols).filter(~F.col("_halo"))
+    local = flagged.withColumns(cols).filter(~F.col("_halo"))
 
-    chunks = local.groupBy(*part).agg(
+    # Per-chunk summary straight from the clean log and the markers (partial aggregates),
+    # so the event rows are shuffled only once, above.
+    chunks = ev.groupBy(*part).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum("is_new_ip").alias("_n_new_ips"),
         F.max(F.struct("_us", "event_id", "lat", "lon", "device_fingerprint",
                        "auth_method")).alias("_last"))
+    new_ips = (markers.filter(F.col("_mk_ip") == 1).groupBy(*part)
+               .agg(F.count(F.lit(1)).alias("_n_new_ips")))
+    chunks = chunks.join(new_ips, part, "left").na.fill(0, ["_n_new_ips"])
     by_entity = Window.partitionBy("entity_id").orderBy("_chunk")
     before = by_entity.rowsBetween(Window.unboundedPreceding, -1)
     context = (chunks.select(
