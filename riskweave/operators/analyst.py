@@ -225,3 +225,17 @@ def top_entities(cur: DataFrame, k: int = 10) -> DataFrame:
     w = Window.orderBy(F.col("avg_risk_score").desc(), F.col("entity_id").asc())  # k rows
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "entity_id",
                       "avg_risk_score", severity(F.col("avg_risk_score")).alias("band"))
+
+
+def entity_risk_heatmap(cur: DataFrame) -> DataFrame:
+    """Per entity and hour of day (from the timestamp text): alerts, mean risk and flagged count.
+
+    The grid behind an entity-by-hour risk heatmap; alerts without a readable
+    hour are left out.
+    """
+    hour = F.substring(F.col("timestamp"), 12, 2)
+    rows = cur.filter(F.col("entity_id").isNotNull() & hour.rlike("^[0-9]{2}$"))
+    return (rows.groupBy("entity_id", hour.cast("int").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).cast("long").alias("alerts"),
+                 mean_half_up(risk0()).alias("avg_risk_score"),
+                 F.count_if(F.col("is_anomaly") == F.lit(True)).cast("long").alias("flagged")))

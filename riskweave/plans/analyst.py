@@ -426,3 +426,17 @@ def export_alerts_csv(spark: SparkSession, data_dir: str, attack_type: str = "al
                       min_risk: float | None = None) -> DataFrame:
     from riskweave.operators.export import export_rows
     return export_rows(_cur(spark, data_dir), attack_type, min_risk)
+
+
+def entity_risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.entity_risk_heatmap(_cur(spark, data_dir))
+
+
+ENTITY_RISK_HEATMAP_SQL = f"""
+WITH cur AS ({CURRENT_ALERTS_SQL})
+SELECT entity_id, substr("timestamp", 12, 2)::INTEGER AS hour_of_day, count(*)::BIGINT AS alerts,
+       round(avg(coalesce(risk_score, 0)::DECIMAL(20,6)), 1)::DOUBLE AS avg_risk_score,
+       count(*) FILTER (WHERE is_anomaly)::BIGINT AS flagged
+FROM cur WHERE entity_id IS NOT NULL AND regexp_matches(substr("timestamp", 12, 2), '^[0-9]{{2}}$')
+GROUP BY 1, 2
+"""

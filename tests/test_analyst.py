@@ -27,6 +27,7 @@ CASES = [
     ("pr_auc", None),
     ("class_report", ["class"]),
     ("class_confusion", ["true_label", "predicted_label"]),
+    ("entity_risk_heatmap", ["entity_id", "hour_of_day"]),
 ]
 
 
