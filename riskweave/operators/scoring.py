@@ -57,13 +57,13 @@ def _kth(vals: DataFrame, k: int, m: int) -> float:
     return row[0]
 
 
-def normalize_error(errors: DataFrame, reference: str = "is_reference", p: float = 0.95):
-    """(threshold, divisor) learned from reference rows, and the rows with ``norm_error``.
+def normalize_error(errors: DataFrame, fit_rows: str = "is_fit_row", p: float = 0.95):
+    """(threshold, divisor) learned from the fit rows, and the rows with ``norm_error``.
 
-    threshold is the interpolated p-quantile of the reference errors; the divisor
+    threshold is the interpolated p-quantile of the fit rows' errors; the divisor
     is max(largest error, 2 * threshold, 1e-9); norm_error = clip(err / divisor, 0, 1).
     """
-    thr = exact_quantile(errors.filter(F.col(reference)), "err", p)
+    thr = exact_quantile(errors.filter(F.col(fit_rows)), "err", p)
     thr = 0.0 if thr is None else thr
     top = errors.agg(F.max("err")).first()[0]
     divisor = max(top if top is not None else 0.0, 2 * thr, 1e-9)

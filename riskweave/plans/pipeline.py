@@ -91,7 +91,7 @@ def fit(prepared: DataFrame, params: FitParams = FitParams()) -> DetectionModels
         errs = materialize(models.seq.error(prepared.select("event_id", "sequence", "y_binary",
                                                              "split")).drop("sequence"), "seq-errors")
         ref = errs.withColumn("err", F.col("seq_error")).withColumn(
-            "is_reference", (F.col("split") == "train") & (F.col("y_binary") == 0))
+            "is_fit_row", (F.col("split") == "train") & (F.col("y_binary") == 0))
         thr, div, _ = S.normalize_error(ref)
         models.err_threshold, models.err_divisor = thr, div
     models.trees = M.tree_arrays(detector)
