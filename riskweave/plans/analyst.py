@@ -440,3 +440,69 @@ SELECT entity_id, substr("timestamp", 12, 2)::INTEGER AS hour_of_day, count(*)::
 FROM cur WHERE entity_id IS NOT NULL AND regexp_matches(substr("timestamp", 12, 2), '^[0-9]{{2}}$')
 GROUP BY 1, 2
 """
+
+
+_SEVERITY_SQL = """CASE WHEN coalesce(risk_score, 0) >= 80 THEN 'critical'
+            WHEN coalesce(risk_score, 0) >= 60 THEN 'high'
+            WHEN coalesce(risk_score, 0) >= 40 THEN 'medium' ELSE 'low' END"""
+
+EXPORT_ALERTS_CSV_SQL = f"""
+WITH cur AS ({CURRENT_ALERTS_SQL})
+SELECT (row_number() OVER (ORDER BY coalesce(risk_score, 0) DESC, id) - 1)::BIGINT AS id,
+       entity_id, entity_type, "timestamp", source_ip, geo_location, resource_accessed, auth_method,
+       session_duration, risk_score, {_SEVERITY_SQL} AS severity, predicted_attack_type,
+       coalesce(explanation.natural_language, '') AS explanation
+FROM cur
+"""
+
+_HEAD_ID_SQL = f"(SELECT id FROM ({CURRENT_ALERTS_SQL}) ORDER BY coalesce(risk_score, 0) DESC, id LIMIT 1)"
+
+ALERT_DETAIL_SQL = f"""
+SELECT id, event_id, entity_id, entity_type, "timestamp", source_ip, risk_score, is_anomaly,
+       predicted_attack_type, true_label, {_SEVERITY_SQL} AS severity
+FROM ({CURRENT_ALERTS_SQL}) WHERE id = {_HEAD_ID_SQL}
+"""
+
+ALERT_EXPLANATION_SQL = f"""
+SELECT id, entity_id, risk_score, predicted_attack_type, explanation.natural_language AS natural_language,
+       coalesce(explanation.top_factors, []) AS top_factors
+FROM ({CURRENT_ALERTS_SQL}) WHERE id = {_HEAD_ID_SQL}
+"""
+
+ENTITY_HISTORY_SQL = f"""
+WITH cur AS ({CURRENT_ALERTS_SQL}),
+e AS (SELECT entity_id FROM cur WHERE entity_id IS NOT NULL GROUP BY entity_id
+      ORDER BY count(*) DESC, entity_id LIMIT 1),
+h AS (SELECT * FROM cur WHERE entity_id = (SELECT entity_id FROM e)
+      ORDER BY "timestamp" DESC NULLS LAST, id DESC LIMIT 100)
+SELECT (row_number() OVER (ORDER BY "timestamp" ASC NULLS FIRST, id))::INTEGER AS position,
+       id, event_id, "timestamp", risk_score, is_anomaly, predicted_attack_type
+FROM h
+"""
+
+
+def _display_names_sql() -> str:
+    from riskweave.functions.columns import DISPLAY_NAMES
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in DISPLAY_NAMES.items())
+    fallback = ("list_aggr(list_transform(string_split(lower(feature), '_'), "
+                "lambda w: upper(w[1]) || w[2:]), 'string_agg', ' ')")
+    return f"""
+SELECT feature, coalesce(CASE feature {cases} ELSE NULL END, {fallback}) AS display_name
+FROM (SELECT DISTINCT unnest(list_transform(explanation.top_factors, lambda f: f.feature)) AS feature
+      FROM alerts) WHERE feature IS NOT NULL
+"""
+
+
+DISPLAY_NAMES_SQL = _display_names_sql()
+
+EVALUATION_REPORT_SQL = f"""
+WITH m AS ({BINARY_METRICS_SQL}), a AS ({ROC_AUC_SQL}), p AS ({PR_AUC_SQL}), k AS ({PRECISION_AT_BUDGET_SQL})
+SELECT 'accuracy' AS metric, accuracy AS value FROM m
+UNION ALL SELECT 'precision', precision FROM m
+UNION ALL SELECT 'recall', recall FROM m
+UNION ALL SELECT 'f1', f1 FROM m
+UNION ALL SELECT 'false_positive_rate', false_positive_rate FROM m
+UNION ALL SELECT 'auc_roc', auc_roc FROM a
+UNION ALL SELECT 'pr_auc', pr_auc FROM p
+UNION ALL SELECT 'precision_at_top_1_percent', floor(coalesce((SELECT precision_at_k FROM k), 0) * 10000 + 0.5) / 10000
+"""

@@ -212,3 +212,9 @@ def score_new_events(spark: SparkSession, data_dir: str, models_path: str | None
     models = fitted_models(spark, data_dir, models_path)
     live = live_as_log(distinct_live_events(read_table(spark, data_dir, "live_events")))
     return score_live_rows(models, log, live, live)
+
+
+ENCODE_LABELS_SQL = """
+SELECT label, (row_number() OVER (ORDER BY label::BLOB) - 1)::INTEGER AS index
+FROM (SELECT DISTINCT label FROM access_log WHERE label IS NOT NULL AND label <> 'normal')
+"""

@@ -28,6 +28,12 @@ CASES = [
     ("class_report", ["class"]),
     ("class_confusion", ["true_label", "predicted_label"]),
     ("entity_risk_heatmap", ["entity_id", "hour_of_day"]),
+    ("export_alerts_csv", ["id"]),
+    ("alert_detail", ["id"]),
+    ("alert_explanation", ["id"]),
+    ("entity_history", ["position"]),
+    ("display_names", ["feature"]),
+    ("evaluation_report", ["metric"]),
 ]
 
 

@@ -71,3 +71,10 @@ def test_smote_counts_and_segments(spark):
             if ok:
                 break
         assert ok, r
+
+
+def test_encode_labels_matches_sql(spark):
+    from riskweave.plans import models as PM
+    from tests.conftest import assert_same
+    d = sf_dir("odd")
+    assert_same(PM.encode_labels(spark, d), duck(d), PM.ENCODE_LABELS_SQL, keys=["label"])
