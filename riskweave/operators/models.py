@@ -193,13 +193,16 @@ class IsolationForest:
         n = train.count()
         psi = max(min(self.sample_size, n), 1)
         self.psi = psi
-        rate = min(1.0, 4.0 * psi / max(n, 1))
         seed = self.seed
-        cand = (train.select("event_id", F.col(features).alias("x"))
-                .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))))
-                .withColumn("h", F.xxhash64(F.col("event_id"), F.col("tree"), F.lit(seed))))
+        # One shared pool of about 4 samples' worth of rows per tree (one hash per row),
+        # then per tree the psi pool rows with the smallest per-tree hash.
+        rate = min(1.0, 4.0 * psi * self.n_trees / max(n, 1))
+        pool = train.select("event_id", F.col(features).alias("x"))
         if rate < 1.0:
-            cand = cand.filter(F.pmod(F.col("h"), F.lit(1_000_000)) < F.lit(int(rate * 1_000_000)))
+            pool = pool.filter(F.pmod(F.xxhash64(F.col("event_id"), F.lit(seed)), F.lit(1_000_000))
+                               < F.lit(int(rate * 1_000_000)))
+        cand = (pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))))
+                .withColumn("h", F.xxhash64(F.col("event_id"), F.col("tree"), F.lit(seed + 1))))
         w = Window.partitionBy("tree").orderBy("h")
         sample = cand.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= psi)
         limit = int(math.ceil(math.log2(max(psi, 2))))
