@@ -48,4 +48,5 @@ def write_export_csv(rows: DataFrame, path: str, single_file: bool = True) -> No
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("overwrite").option("header", True).option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("escape", '"').csv(path))

@@ -423,9 +423,15 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_alerts_csv(spark: SparkSession, data_dir: str, attack_type: str = "all",
-                      min_risk: float | None = None) -> DataFrame:
-    from riskweave.operators.export import export_rows
-    return export_rows(_cur(spark, data_dir), attack_type, min_risk)
+                      min_risk: float | None = None, out_path: str | None = None) -> DataFrame:
+    """Rank, renumber and write the analyst CSV report (one file); return its rows."""
+    import uuid
+
+    from riskweave.operators.export import export_rows, write_export_csv
+    from riskweave.session import materialize, state_dir
+    rows = materialize(export_rows(_cur(spark, data_dir), attack_type, min_risk), "export")
+    write_export_csv(rows, out_path or state_dir(spark, f"export-{uuid.uuid4().hex}"))
+    return rows
 
 
 def entity_risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
