@@ -13,9 +13,9 @@ handled as one group. Instead it is cut into day chunks keyed by
   table with one row per (entity, chunk);
 * the previous event of a chunk's first row comes from the same small table,
   so gaps longer than a chunk are handled too;
-* first use of an address or device is an aggregate per (entity, value),
-  joined back on event_id, the key the de-duplicated log is already
-  partitioned by;
+* first use of an address or device is an aggregate per (entity, value)
+  whose result rows travel as markers with the same shuffle to the chunk of
+  that first event;
 * whole-history statistics (session length, usual hour, first time) are
   partial aggregates per entity, merged into the small per-chunk table.
 
@@ -91,13 +91,6 @@ def floor_div(c: Column, d: int) -> Column:
     return ((c - F.pmod(c, F.lit(d))) / F.lit(d)).cast("long")
 
 
-def first_use_ids(events: DataFrame, value_col: str) -> DataFrame:
-    """event_id of each entity's first event per value of ``value_col`` (null is a value)."""
-    first = (events.groupBy("entity_id", value_col)
-             .agg(F.min(F.struct("_us", "event_id")).alias("_f")))
-    return first.select(F.col("_f.event_id").alias("event_id"))
-
-
 def first_use_markers(ev: DataFrame, chunk_seconds: int) -> DataFrame:
     """One marker row per entity's first event with each address and each device.
 
@@ -138,8 +131,7 @@ def _with_halo(df: DataFrame) -> DataFrame:
             .withColumn("_halo", F.col("_h._halo")).drop("_h"))
 
 
-def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
-                   broadcast_rows: int | None = None) -> DataFrame:
+def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
     """The feature table: one row per event with the 15 log columns and 29 derived ones.
 
     ``events`` must hold each event once and only rows with an entity and a
