@@ -131,16 +131,39 @@ def _with_halo(df: DataFrame) -> DataFrame:
             .withColumn("_halo", F.col("_h._halo")).drop("_h"))
 
 
-def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
+                   prior: DataFrame | None = None) -> DataFrame:
     """The feature table: one row per event with the 15 log columns and 29 derived ones.
 
     ``events`` must hold each event once and only rows with an entity and a
     timestamp (see ``sources.tables.usable_events``). ``chunk_seconds`` must be
     at least the longest trailing window (one day).
+
+    ``prior`` optionally holds the same entities' earlier events, each before
+    the entity's first row in ``events``. The rows of ``events`` then get the
+    features they have in the table of ``prior`` and ``events`` together, but
+    only the last chunk of ``prior`` (and its last event) enters the windows:
+    the rest contributes through per-entity aggregates (counts, first uses,
+    statistics). This keeps incremental scoring proportional to the new rows.
     """
     if chunk_seconds < max(max(ROLLING_WINDOWS.values()), FAILURE_WINDOW):
         raise ValueError("chunk_seconds must cover the longest trailing window")
-    ev = with_time_keys(events.select(*LOG_COLUMNS), chunk_seconds)
+    ev = with_time_keys(events.select(*LOG_COLUMNS), chunk_seconds).withColumn("_warm", F.lit(False))
+    everything = ev
+    older = None
+    if prior is not None:
+        pr = with_time_keys(prior.select(*LOG_COLUMNS), chunk_seconds)
+        start = ev.groupBy("entity_id").agg(F.min("_us").alias("_start"))
+        pr = pr.join(start, "entity_id")
+        last = (pr.groupBy("entity_id").agg(F.max(F.struct("_us", "event_id")).alias("_m"))
+                .select(F.col("_m.event_id").alias("event_id"), F.lit(True).alias("_is_last")))
+        pr = pr.join(last, "event_id", "left")
+        warm_cond = (F.col("_us") >= F.col("_start") - F.lit(chunk_seconds * 1_000_000)) | \
+            F.col("_is_last").isNotNull()
+        warm = pr.filter(warm_cond).select(*ev.columns[:-1]).withColumn("_warm", F.lit(True))
+        older = pr.filter(~warm_cond).select(*ev.columns[:-1])
+        everything = ev.unionByName(warm).unionByName(older.withColumn("_warm", F.lit(True)))
+        ev = ev.unionByName(warm)
 
     part = ["entity_id", "_chunk"]
     rows = (_with_halo(ev.withColumn("_fail", F.coalesce(
@@ -148,7 +171,12 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataF
         .withColumn("_real", F.lit(1)))
     # First use of an address or device: one marker row per (entity, value), sent to the
     # chunk of that first event, so the flag travels with the single shuffle below.
-    markers = first_use_markers(ev, chunk_seconds)
+    markers = first_use_markers(everything, chunk_seconds)
+    if older is not None:
+        in_window = markers.join(ev.select("event_id"), "event_id", "left_semi")
+        older_markers = (markers.join(ev.select("event_id"), "event_id", "left_anti")
+                  .join(ev.select("entity_id").distinct(), "entity_id", "left_semi"))
+        markers = in_window
     both = rows.unionByName(markers, allowMissingColumns=True).repartition(*part)
     per_event = Window.partitionBy("entity_id", "_chunk", "event_id")
     flagged = (both.withColumn("is_new_ip", F.coalesce(F.max("_mk_ip").over(per_event), F.lit(0)))
@@ -197,7 +225,15 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataF
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset_n"),
         F.coalesce(F.sum("_n_new_ips").over(before), F.lit(0)).alias("_offset_ips"),
         F.lag("_last").over(by_entity).alias("_prev_chunk"))
-        .join(entity_statistics(ev), "entity_id"))
+        .join(entity_statistics(everything), "entity_id"))
+    if older is not None:
+        prior_counts = (older.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n_older"))
+                        .join(older_markers.filter(F.col("_mk_ip") == 1).groupBy("entity_id")
+                              .agg(F.count(F.lit(1)).alias("_ips_older")), "entity_id", "full"))
+        context = (context.join(prior_counts, "entity_id", "left")
+                   .withColumn("_offset_n", F.col("_offset_n") + F.coalesce("_n_older", F.lit(0)))
+                   .withColumn("_offset_ips", F.col("_offset_ips") + F.coalesce("_ips_older", F.lit(0)))
+                   .drop("_n_older", "_ips_older"))
 
     feats = local.join(context, part)
     p = F.when(F.col("_own_rn") == 1, F.col("_prev_chunk")).otherwise(F.col("_prev_local"))
@@ -249,7 +285,7 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS) -> DataF
                              "command_diversity", "num_commands", "total_historical_events",
                              "is_cold_start")]
     out = out.withColumns({c: finite_or_zero(F.col(c)) for c in doubles})
-    return out.select(*FEATURE_COLUMNS)
+    return out.filter(~F.col("_warm")).select(*FEATURE_COLUMNS)
 
 
 def model_vector(features: DataFrame) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions import MODEL_FEATURES, severity
@@ -175,19 +175,37 @@ def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_live_rows(models: PL.DetectionModels, log: DataFrame, live_seen: DataFrame,
-                    new: DataFrame) -> DataFrame:
+                    new: DataFrame, incremental: bool = True) -> DataFrame:
     """Score ``new`` live events (log layout) with features over each entity's whole series.
 
     The series of a touched entity is its log history plus every live event
-    seen so far, so gaps, bursts and first uses see both.
+    seen so far, so gaps, bursts and first uses see both. Incrementally, only
+    the rows from each entity's earliest new event on (plus the nine events
+    before it, whose vectors fill the new events' sequences) enter the
+    windows; everything older contributes through aggregates.
     """
     touched = new.select("entity_id").distinct()
     history = log.join(touched, "entity_id", "left_semi")
-    seen = live_seen.join(touched, "entity_id", "left_semi")
-    both = FE.build_features(history.unionByName(seen.select(*history.columns)))
+    seen = live_seen.join(touched, "entity_id", "left_semi").select(*history.columns)
+    series = history.unionByName(seen)
+    if incremental:
+        start = new.groupBy("entity_id").agg(F.min("timestamp").alias("_t0"))
+        s2 = series.join(start, "entity_id")
+        recent = s2.filter(F.col("timestamp") >= F.col("_t0")).drop("_t0")
+        earlier = s2.filter(F.col("timestamp") < F.col("_t0")).drop("_t0")
+        newest = Window.partitionBy("entity_id").orderBy(F.col("timestamp").desc(),
+                                                         F.col("event_id").desc())
+        lead_in = (earlier.withColumn("_r", F.row_number().over(newest))
+                   .filter(F.col("_r") <= 9).drop("_r"))
+        window_rows = recent.unionByName(lead_in)
+        older = earlier.join(lead_in.select("event_id"), "event_id", "left_anti")
+        both = FE.build_features(window_rows, prior=older)
+    else:
+        both = FE.build_features(series)
+    both = materialize(both, "live-window-features")
     rows = both.join(new.select("event_id"), "event_id", "left_semi")
-    prep = FE.model_matrix(rows).join(FE.event_sequences(both).select("event_id", "sequence"),
-                                      "event_id")
+    prep = materialize(FE.model_matrix(rows).join(
+        FE.event_sequences(both).select("event_id", "sequence"), "event_id"), "live-prepared")
     scored = PL.score(models, prep)
     return scored.join(rows.select("event_id", "timestamp"), "event_id").select(
         "event_id", "entity_id", "timestamp", "risk_score", "is_anomaly", "predicted_attack_type",

@@ -67,3 +67,24 @@ def test_sequences_hold_ten_vectors(spark):
     feats = P.model_matrix(spark, sf_dir("odd"))
     row = seq.join(feats, ["event_id", "entity_id"]).first()
     assert len(row["sequence"]) == 10 and row["sequence"][-1] == row["features"]
+
+
+@pytest.mark.parametrize("cut", ["2026-06-10 00:00:00", "2026-06-29 12:30:00"])
+def test_prior_rows_give_same_features(spark, cut):
+    from pyspark.sql import functions as F
+    ev = P.log_events(spark, sf_dir("odd"))
+    later = ev.filter(F.col("timestamp") >= F.lit(cut).cast("timestamp"))
+    earlier = ev.filter(F.col("timestamp") < F.lit(cut).cast("timestamp"))
+    inc = FE.build_features(later, prior=earlier)
+    full = FE.build_features(ev).join(later.select("event_id"), "event_id", "left_semi")
+    cols = FE.FEATURE_COLUMNS
+    a = {r["event_id"]: r for r in inc.select(*cols).collect()}
+    b = {r["event_id"]: r for r in full.select(*cols).collect()}
+    assert a.keys() == b.keys() and len(a) > 0
+    for k in a:
+        for c in cols:
+            x, y = a[k][c], b[k][c]
+            if isinstance(x, float):
+                assert abs(x - y) <= 1e-9 * max(1.0, abs(y)), (k, c, x, y)
+            else:
+                assert x == y, (k, c, x, y)

@@ -53,3 +53,18 @@ def test_score_new_events(spark, d):
     s = P.score_new_events(spark, d)
     assert s.count() > 0
     assert s.filter((F.col("risk_score") < 0) | (F.col("risk_score") > 100)).count() == 0
+
+
+def test_incremental_live_scoring_equals_full_rebuild(spark, d):
+    from riskweave.plans.features import log_events
+    from riskweave.sources.tables import read_table
+    from riskweave.streaming.live import distinct_live_events, live_as_log
+    models = P.fitted_models(spark, d)
+    log = log_events(spark, d)
+    live = live_as_log(distinct_live_events(read_table(spark, d, "live_events")))
+    a = P.score_live_rows(models, log, live, live, incremental=True).select("event_id", "risk_score")
+    b = P.score_live_rows(models, log, live, live, incremental=False).select("event_id", "risk_score")
+    ra = {r[0]: r[1] for r in a.collect()}
+    rb = {r[0]: r[1] for r in b.collect()}
+    assert ra.keys() == rb.keys() and len(ra) > 0
+    assert all(abs(ra[k] - rb[k]) < 1e-9 for k in ra)
