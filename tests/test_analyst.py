@@ -44,3 +44,21 @@ def test_matches_sql(spark, folder, name, keys):
     df = getattr(P, name)(spark, d)
     sql = getattr(P, name.upper() + "_SQL")
     assert_same(df, duck(d), sql, keys=keys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_risk_quantiles_within_one_percent_of_rank(spark, folder):
+    import math
+    d = sf_dir(folder)
+    got = P.risk_quantiles_approx(spark, d).collect()
+    con = duck(d)
+    for r in got:
+        vals = sorted(v for (v,) in con.execute(
+            f"SELECT risk_score FROM ({P.CURRENT_ALERTS_SQL}) "
+            f"WHERE risk_score IS NOT NULL AND entity_type = ?", [r["entity_type"]]).fetchall())
+        n = len(vals)
+        assert r["n"] == n
+        target = math.ceil(r["p"] * n)
+        lo = max(1, target - math.ceil(0.01 * n))
+        hi = min(n, target + math.ceil(0.01 * n))
+        assert vals[lo - 1] <= r["risk_at_p"] <= vals[hi - 1], (r, vals[lo - 1], vals[hi - 1])
