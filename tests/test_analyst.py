@@ -62,3 +62,29 @@ def test_risk_quantiles_within_one_percent_of_rank(spark, folder):
         lo = max(1, target - math.ceil(0.01 * n))
         hi = min(n, target + math.ceil(0.01 * n))
         assert vals[lo - 1] <= r["risk_at_p"] <= vals[hi - 1], (r, vals[lo - 1], vals[hi - 1])
+
+
+@pytest.mark.parametrize("params,where", [
+    ({"attack_type": "all", "entity_type": "", "max_risk": 30.0}, "coalesce(risk_score, 0) <= 30"),
+    ({"attack_type": None, "entity_type": "user", "min_risk": 60.0},
+     "entity_type = 'user' AND coalesce(risk_score, 0) >= 60"),
+])
+def test_filter_edges(spark, params, where):
+    from riskweave.operators import analyst as A
+    d = sf_dir("odd")
+    df = A.filter_alerts(P._cur(spark, d), **params)
+    sql = (f"SELECT event_id, id, entity_id, entity_type, predicted_attack_type, risk_score "
+           f"FROM ({P.CURRENT_ALERTS_SQL}) WHERE {where}")
+    assert_same(df, duck(d), sql, keys=["event_id"])
+
+
+@pytest.mark.parametrize("q", ["  SVC_0000000 ", "_0000", "%", "SÉ", ""])
+def test_search_edges(spark, q):
+    from riskweave.operators import analyst as A
+    d = sf_dir("odd")
+    got = {r["event_id"] for r in A.search_alerts(P._cur(spark, d), q).collect()}
+    t = q.strip().lower()
+    rows = duck(d).execute(f"SELECT event_id, entity_id, source_ip, resource_accessed, geo_location "
+                           f"FROM ({P.CURRENT_ALERTS_SQL})").fetchall()
+    exp = {r[0] for r in rows if t == "" or any(v is not None and t in v.lower() for v in r[1:])}
+    assert got == exp
