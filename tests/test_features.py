@@ -88,3 +88,13 @@ def test_prior_rows_give_same_features(spark, cut):
                 assert abs(x - y) <= 1e-9 * max(1.0, abs(y)), (k, c, x, y)
             else:
                 assert x == y, (k, c, x, y)
+
+
+def test_plan_moves_events_once_and_stays_in_the_jvm(spark):
+    df = P.build_feature_table(spark, sf_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lines = [ln.strip(" :+-") for ln in plan.split("\n")]
+    over_union = sum(1 for a, b in zip(lines, lines[1:]) if a.startswith("Exchange") and b.startswith("Union"))
+    assert over_union == 1
+    assert not any(k in plan for k in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas",
+                                       "FlatMapGroupsInPandas"))
