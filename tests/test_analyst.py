@@ -88,3 +88,11 @@ def test_search_edges(spark, q):
                            f"FROM ({P.CURRENT_ALERTS_SQL})").fetchall()
     exp = {r[0] for r in rows if t == "" or any(v is not None and t in v.lower() for v in r[1:])}
     assert got == exp
+
+
+def test_current_alerts_thin_copies_before_the_shuffle(spark):
+    df = P.kpi_summary(spark, sf_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "TakeOrderedAndProject" in P.alert_queue(spark, sf_dir("sf0.001"))._jdf.queryExecution() \
+        .executedPlan().toString()
