@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import quality
+from riskweave.llm import near_copies, personal_data, quality
 from riskweave.session import materialize
 
 
@@ -13,6 +13,13 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are copies of each other, by two-word shingles, and which one stays."""
+    groups = near_copies.near_copy_groups(_table(spark, data_dir, "documents"), words=2)
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the quality rules measure in every document, and whether it stays."""
     docs = _table(spark, data_dir, "documents")
@@ -20,3 +27,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(measured).select(
         "row.doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
         "base_failed", "kept")
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in every document: counts of each kind, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.PATTERNS]
+    return found.select("row.doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
