@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import near_copies, personal_data, quality
+from riskweave.llm import bit_slices, html_text, mixing, near_copies, personal_data, pieces, quality, sharding, token_counts
 from riskweave.session import materialize
 
+MODEL = "$TOKENIZER_DIR/piece_bpe_32k.model"
+VOCABULARY = "$TOKENIZER_DIR/word_bpe_49k.json"
+TOKEN_LIMIT = 2048
+SHARDS = 40
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -37,7 +42,53 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.PATTERNS]
-    return found.select("row.doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("row.doc_id", *map(count, personal_data.PATTERNS), F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and whether they give its text again."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    ids = materialize(pieces.with_pieces(docs, MODEL), "ids")
+    text = F.replace(F.coalesce("text", F.lit("")), F.lit(pieces.SPACE), F.lit(" "))
+    return ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                      (pieces.decoded(MODEL)("ids") == text).alias("restored"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth one."""
+    return bit_slices.top_by_inner_product(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether it is above the context limit."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = token_counts.with_prefix_counts(docs.select("doc_id", "text"), VOCABULARY)
+    return counted.select("row.doc_id", F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          "tokens.n_tokens", (F.col("tokens.n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.main_text(_table(spark, data_dir, "pages"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in shards of equal count, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("link"), F.xxhash64("doc_id", text).alias("key"))
+    return sharding.balanced_shards(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the mix of sources takes."""
+    docs = _table(spark, data_dir, "documents")
+    mixed = mixing.copies(docs, F.struct("doc_id", F.xxhash64("text").alias("text")))
+    return mixed.select("key.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -1,13 +1,15 @@
 """Groups of near copies among documents: MinHash bands, odd sketches, exact confirmation.
 
 1. Equal shingle sets fold into one node, so exact copies cost nothing further on.
-2. Nodes that share a MinHash band meet in a bucket. Each is paired with the bucket's smallest
-   and largest node only, so a group of any size gives a linear number of pairs.
+2. Nodes that share a MinHash band meet in a bucket. Each is paired with two nodes of the bucket
+   only: those that meet the most and the fewest others in all their buckets. The first is near
+   the centre of its group, as an original is among its edited copies, so a group of any size
+   is mostly joined by a linear number of pairs.
 3. Odd sketches - parity bitmaps of the MinHash values - drop pairs that are far below the
    threshold: the bits in which two sketches differ tell the similarity closely when it is
    high. Pairs that remain are confirmed on their full sets.
 4. In buckets that still hold several groups, every node outside the largest group meets the
-   nodes of the other groups. After that each pair of a bucket is in one group or was tested.
+   nodes of the other groups; the join itself compares the sketches and puts out what remains. After that each pair of a bucket is in one group or was tested.
 
 Two sets at the threshold of 0.8 share no band with a probability of 3 in a million.
 """
@@ -50,13 +52,13 @@ def _signer(words: int) -> Callable[..., Column]:
 
 
 def _sets(words: int) -> Callable[..., Column]:
-    def sets(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            found = [shingles.shingle_set(t, words) for t in batch]
-            yield pd.DataFrame({"node": [_digest(x) for x in found], "shingles": [x.tobytes() for x in found]})
+    def sets(texts: pd.Series, nodes: pd.Series) -> pd.Series:
+        """The set of each text as bytes; null if it isn't the node's."""
+        found = (shingles.shingle_set(t, words) for t in texts)
+        return pd.Series([x.tobytes() if _digest(x) == node else None for x, node in zip(found, nodes)], dtype=object)
 
-    sets.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(sets, "node binary, shingles binary")
+    sets.__annotations__ = {"texts": pd.Series, "nodes": pd.Series, "return": pd.Series}
+    return F.pandas_udf(sets, "binary")
 
 
 def _similar(percent: int) -> Callable[..., Column]:
@@ -72,22 +74,26 @@ def _similar(percent: int) -> Callable[..., Column]:
     return F.pandas_udf(similar, "boolean")
 
 
+def _promising(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and odd sketches of two sides (column suffixes) allow for the similarity."""
+    differ = sum((F.bit_count(F.col(f"odd{a}")[i].bitwiseXOR(F.col(f"odd{b}")[i])) for i in range(shingles.ODD_BITS // 64)), F.lit(0))
+    return ((100 * F.least(f"n{a}", f"n{b}") >= percent * F.greatest(f"n{a}", f"n{b}"))
+            & (differ <= shingles.odd_limit(percent / 100 - MARGIN)))
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     side = nodes.select("node", "n", "odd", "place")
     a, b = (side.select(*(F.col(c).alias(f"{c}_{x}") for c in side.columns)) for x in "ab")
-    differ = sum((F.bit_count(F.col("odd_a")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(shingles.ODD_BITS // 64)),
-                 F.lit(0))
     near = materialize(
         pairs.distinct().join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(differ <= shingles.odd_limit(percent / 100 - MARGIN)).select("a", "b", "place_a", "place_b"), "near")
+        .where(_promising("_a", "_b", percent)).select("a", "b", "place_a", "place_b"), "near")
     wanted = near.select(F.explode(F.array(
         F.struct(F.col("a").alias("node"), F.col("place_a").alias("place")),
         F.struct(F.col("b").alias("node"), F.col("place_b").alias("place")))).alias("x")).select("x.*").distinct()
     full = materialize(
-        texts.join(wanted, "place").select("node", _sets(words)("text").alias("s"))
-        .where(F.col("node") == F.col("s.node")).dropDuplicates(["node"]).select("node", "s.shingles"), "sets")
+        texts.join(wanted, "place").select("node", _sets(words)("text", "node").alias("shingles"))
+        .where("shingles is not null").dropDuplicates(["node"]), "sets")
     return (near.select("a", "b").join(full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
             .where(_similar(percent)("set_a", "set_b")).select("a", "b"))
@@ -111,9 +117,12 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: s
     texts = docs.select(place.alias("place"), F.col(text).alias("text"))
 
     banded = nodes.select(F.explode("bands").alias("bucket"), "node")
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(banded.join(shared, "bucket"), "members")
-    pairs = members.select("node", F.explode(F.array("first", "last")).alias("other")).where("node <> other")
+    central = members.groupBy("node").agg(F.sum("size").alias("meets"))
+    ranked = members.join(central, "node").groupBy("bucket").agg(
+        F.max(F.struct("meets", "node")).alias("first"), F.min(F.struct("meets", "node")).alias("last"))
+    pairs = members.join(ranked, "bucket").select("node", F.explode(F.array("first.node", "last.node")).alias("other")).where("node <> other")
     links = materialize(_confirmed(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")),
                                    nodes, texts, words, percent), "links")
     labels = connected_components(links)
@@ -124,10 +133,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: s
     largest = (parts.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("all"),
                                           F.count(F.lit(1)).alias("labels"))
                .where("labels > 1 and all > 3").select("bucket", F.col("top.label").alias("top")))
-    open_buckets = materialize(placed.join(largest, "bucket"), "open")
-    outside = open_buckets.where("label <> top").select("bucket", F.col("node").alias("x"), F.col("label").alias("x_label"))
-    rest = (outside.join(open_buckets, "bucket").where("x_label <> label")
-            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")))
+    open_buckets = materialize(placed.join(largest, "bucket").join(nodes.select("node", "n", "odd"), "node"), "open")
+    outside = open_buckets.where("label <> top").select("bucket", *(F.col(c).alias(f"{c}_x") for c in ("node", "label", "n", "odd")))
+    met = (outside.bucket == open_buckets.bucket) & (F.col("label_x") != F.col("label")) & _promising("_x", "", percent)
+    rest = outside.join(open_buckets, met).select(F.least("node_x", "node").alias("a"), F.greatest("node_x", "node").alias("b"))
     labels = connected_components(links.union(_confirmed(rest, nodes, texts, words, percent)))
 
     named = nodes.select("node", "low").join(labels, "node", "left").select(

@@ -89,18 +89,19 @@ def with_values(docs: DataFrame, text: str = "text") -> DataFrame:
     none = F.array().cast("array<string>")
     out = out.select("*", *(F.when(F.col("text").rlike(NEEDS[kind]), F.regexp_extract_all("text", F.lit(p), F.lit(0)))
                             .otherwise(none).alias(f"m_{kind}") for kind, p in PATTERNS.items()))
-    kind_type = "array<struct<start:bigint,rank:int,kind:string,end:bigint,value:string>>"
-    kinds = []
-    for rank, (kind, pattern) in enumerate(PATTERNS.items()):
-        found = F.col(f"m_{kind}")
-        any_valid = F.exists(found, lambda m, k=kind: _valid(k, m))
-        spans = F.filter(_spans(F.col("text"), found, pattern), lambda s, k=kind: _valid(k, s["value"]))
-        kinds.append(F.when(any_valid, F.transform(spans, lambda s, r=rank, k=kind: F.struct(
-            s["start"].alias("start"), F.lit(r).alias("rank"), F.lit(k).alias("kind"), s["end"].alias("end"),
-            s["value"].alias("value")))).otherwise(F.array().cast(kind_type)).cast(kind_type))
+    kinds = [_checked(rank, kind) for rank, kind in enumerate(PATTERNS)]
     return out.select("row", "text", F.array_sort(F.concat(*kinds)).alias("base"))
 
 
+def _checked(rank: int, kind: str) -> Column:
+    """The valid spans of one kind."""
+    found, spans_type = F.col(f"m_{kind}"), "array<struct<start:bigint,rank:int,kind:string,end:bigint,value:string>>"
+    spans = F.filter(_spans(F.col("text"), found, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
+    named = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+                                                  s["end"].alias("end"), s["value"].alias("value")))
+    return F.when(F.exists(found, lambda m: _valid(kind, m)), named.cast(spans_type)).otherwise(F.array().cast(spans_type))
+
+
 def _entity(value: Column, kind: Column) -> Column:
     return F.when(kind == "email", F.lower(value)).when(kind == "ip", value).otherwise(digits(value))
 
@@ -180,3 +181,15 @@ def masked(text: Column, spans: Column) -> Column:
 
     tail = F.substring(text, (F.element_at(before, -1) + 1).cast("int"), F.length(text))
     return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(F.transform(spans, piece), ""), tail))
+
+
+def sanitise(docs: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
+    """``docs`` with personal data masked in the text, and the length column, if any, set anew.
+
+    Null texts stay null, and texts without findings stay as they are.
+    """
+    found = find_personal_data(docs, text)
+    new = F.when(F.col(f"row.{text}").isNotNull(), masked(F.col("text"), F.col("spans")))
+    out = found.select("row", new.alias("new"))
+    values = {text: F.col("new"), length: F.length("new").cast(dict(docs.dtypes).get(length, "long"))}
+    return out.select(*(values.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns))
