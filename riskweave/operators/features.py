@@ -1,26 +1,22 @@
 """Per-event behaviour features of the access log (the 29 model inputs plus distance).
 
 Every entity's events form a time series ordered by (timestamp, event_id).
-One service account can hold a large share of all rows, so the series is never
-handled as one group. Instead it is cut into day chunks keyed by
-``(entity_id, chunk)``:
-
-* each chunk also receives a copy of the entity's previous chunk (the halo),
-  so trailing counts over windows up to one chunk long are exact inside a
-  chunk and need no other data;
-* running totals over the whole history (event position, distinct addresses
-  so far) are a local running sum plus the chunk's offset, taken from a small
-  table with one row per (entity, chunk);
-* the previous event of a chunk's first row comes from the same small table,
-  so gaps longer than a chunk are handled too;
-* first use of an address or device is an aggregate per (entity, value)
-  whose result rows travel as markers with the same shuffle to the chunk of
-  that first event;
-* whole-history statistics (session length, usual hour, first time) are
-  partial aggregates per entity, merged into the small per-chunk table.
-
-The big table moves once, hashed on (entity_id, chunk); everything else that
-moves is one row per chunk, per entity or per (entity, value).
+One account can hold a large share of all rows, so the series is never handled as
+one group, nor is a day of it:
+
+* all trailing windows count whole seconds, so they run on a table with one row
+  per (entity, second): counts, failures, new addresses and the last event. A day of
+  an entity has at most 86,400 such rows, however many events there are;
+* that table is cut into day chunks, each with a copy of the entity's previous
+  chunk (the halo), so windows of up to a day are exact inside a chunk;
+* running totals over the whole history (event position, distinct addresses) are
+  a sum inside the chunk plus the chunk's offset, from a table with one row per
+  (entity, chunk), which also has the last event before the chunk;
+* event rows are only ordered inside their own second, and take the rest from the
+  row of that second;
+* first use of an address or device is an aggregate per (entity, value) whose
+  result rows travel as markers to the second of that first event;
+* whole-history statistics are partial aggregates per entity.
 """
 
 from __future__ import annotations
@@ -44,6 +40,9 @@ LOG_COLUMNS = ["event_id", "entity_id", "entity_type", "timestamp", "source_ip",
                "session_duration", "action_status", "command_sequence",
                "device_fingerprint", "label"]
 
+# What the next event of an entity needs to know of the one before, in order of time.
+LAST_EVENT = ["_us", "event_id", "lat", "lon", "device_fingerprint", "auth_method"]
+
 FEATURE_COLUMNS = LOG_COLUMNS + [
     "hour_of_day", "day_of_week", "is_weekend", "is_off_hours", "time_since_last_login",
     "login_count_1h", "login_count_6h", "login_count_24h", "failed_auth_ratio_1h",
@@ -66,10 +65,16 @@ def finite_or_zero(c: Column) -> Column:
     return F.when(bad, F.lit(0.0)).otherwise(d)
 
 
+def utc_hour(ts: Column) -> Column:
+    """Hour of the day in UTC, whatever the session's time zone."""
+    return F.pmod(floor_div(F.unix_micros(ts), 3_600_000_000), F.lit(24)).cast("int")
+
+
 def calendar_columns(ts: Column) -> dict[str, Column]:
-    """hour_of_day 0-23, day_of_week Monday 0, weekend and off-hours flags (UTC)."""
-    hour = F.hour(ts)
-    dow = F.weekday(ts)
+    """hour_of_day 0-23, day_of_week Monday 0, weekend and off-hours flags, in UTC."""
+    hour = utc_hour(ts)
+    day = floor_div(F.unix_micros(ts), DAY_SECONDS * 1_000_000)
+    dow = F.pmod(day + 3, F.lit(7))  # day 0 was a Thursday
     return {
         "hour_of_day": hour.cast("int"),
         "day_of_week": dow.cast("int"),
@@ -91,27 +96,26 @@ def floor_div(c: Column, d: int) -> Column:
     return ((c - F.pmod(c, F.lit(d))) / F.lit(d)).cast("long")
 
 
-def first_use_markers(ev: DataFrame, chunk_seconds: int) -> DataFrame:
+def first_use_markers(ev: DataFrame) -> DataFrame:
     """One marker row per entity's first event with each address and each device.
 
-    Markers carry the first event's (entity_id, chunk, event_id) and a 1 in
+    Markers carry the first event's (entity_id, second, event_id) and a 1 in
     ``_mk_ip`` or ``_mk_dev``; they are partial aggregates, so only one row per
     (entity, value) moves.
     """
     def first(col, flag):
         f = (ev.groupBy("entity_id", col).agg(F.min(F.struct("_us", "event_id")).alias("_f"))
              .select("entity_id", F.col("_f._us").alias("_fu"), F.col("_f.event_id").alias("event_id")))
-        return f.select("entity_id", floor_div(floor_div(F.col("_fu"), 1_000_000), chunk_seconds)
-                        .alias("_chunk"), "event_id",
+        return f.select("entity_id", floor_div(F.col("_fu"), 1_000_000).alias("_sec"), "event_id",
                         F.lit(1 if flag == "ip" else 0).alias("_mk_ip"),
                         F.lit(1 if flag == "dev" else 0).alias("_mk_dev"),
-                        F.lit(0).alias("_real"), F.lit(False).alias("_halo"))
+                        F.lit(0).alias("_real"))
     return first("source_ip", "ip").unionByName(first("device_fingerprint", "dev"))
 
 
 def entity_statistics(events: DataFrame) -> DataFrame:
     """Whole-history statistics per entity, as partial aggregates merged after the shuffle."""
-    hour = F.hour("timestamp")
+    hour = utc_hour(F.col("timestamp"))
     return events.groupBy("entity_id").agg(
         F.avg("session_duration").alias("_sess_avg"),
         F.stddev_samp("session_duration").alias("_sess_std"),
@@ -131,6 +135,55 @@ def _with_halo(df: DataFrame) -> DataFrame:
             .withColumn("_halo", F.col("_h._halo")).drop("_h"))
 
 
+def _timeline(ev: DataFrame, markers: DataFrame, chunk_seconds: int) -> DataFrame:
+    """One row per (entity, second) with what came before that second.
+
+    ``_in_<window>`` and ``_failed_in_window`` count the events inside the trailing windows,
+    ``_n_before`` and ``_ips_before`` those since the entity's first event, and ``_prev`` is
+    the last event before.
+    """
+    counted = ev.select("entity_id", "_sec", F.lit(1).alias("_n"), "_fail", F.lit(0).alias("_ip"),
+                        F.struct(*LAST_EVENT).alias("_last"))
+    new_ips = (markers.filter(F.col("_mk_ip") == 1)
+               .select("entity_id", "_sec", F.lit(0).alias("_n"), F.lit(0).alias("_fail"),
+                       F.lit(1).alias("_ip")))
+    seconds = (counted.unionByName(new_ips, allowMissingColumns=True).groupBy("entity_id", "_sec")
+               .agg(F.sum("_n").alias("_n"), F.sum("_fail").alias("_fail"), F.sum("_ip").alias("_ip"),
+                    F.max("_last").alias("_last"))
+               .withColumn("_chunk", floor_div(F.col("_sec"), chunk_seconds)))
+
+    part = ["entity_id", "_chunk"]
+    by_second = Window.partitionBy(*part).orderBy("_sec")
+
+    def up_to(col: Column, seconds_ago: int) -> Column:
+        """Sum over the rows at least so many seconds earlier."""
+        frame = by_second.rangeBetween(Window.unboundedPreceding, -seconds_ago)
+        return F.coalesce(F.sum(col).over(frame), F.lit(0))
+
+    own = (~F.col("_halo")).cast("int")
+    local = _with_halo(seconds).withColumns({
+        "_own_n": up_to(own * F.col("_n"), 1),
+        "_own_ips": up_to(own * F.col("_ip"), 1),
+        "_near": F.lag("_last").over(by_second),
+        "_failed_in_window": up_to(F.col("_fail"), 1) - up_to(F.col("_fail"), FAILURE_WINDOW + 1),
+        **{"_in_" + name: up_to(F.col("_n"), 1) - up_to(F.col("_n"), w + 1)
+           for name, w in ROLLING_WINDOWS.items()},
+    }).filter(~F.col("_halo"))
+
+    by_chunk = Window.partitionBy("entity_id").orderBy("_chunk")
+    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (seconds.groupBy(*part).agg(F.sum("_n").alias("_n"), F.sum("_ip").alias("_ip"),
+                                          F.max("_last").alias("_last"))
+               .select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset_n"),
+                       F.coalesce(F.sum("_ip").over(before), F.lit(0)).alias("_offset_ips"),
+                       F.lag("_last").over(by_chunk).alias("_far")))
+    return local.join(offsets, part).select(
+        "entity_id", "_sec", "_failed_in_window", *["_in_" + name for name in ROLLING_WINDOWS],
+        (F.col("_offset_n") + F.col("_own_n")).alias("_n_before"),
+        (F.col("_offset_ips") + F.col("_own_ips")).alias("_ips_before"),
+        F.coalesce("_near", "_far").alias("_prev"))
+
+
 def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
                    prior: DataFrame | None = None) -> DataFrame:
     """The feature table: one row per event with the 15 log columns and 29 derived ones.
@@ -165,79 +218,43 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
         everything = ev.unionByName(warm).unionByName(older.withColumn("_warm", F.lit(True)))
         ev = ev.unionByName(warm)
 
-    part = ["entity_id", "_chunk"]
-    rows = (_with_halo(ev.withColumn("_fail", F.coalesce(
-        (F.col("action_status") == "failure").cast("int"), F.lit(0))))
-        .withColumn("_real", F.lit(1)))
+    ev = ev.withColumn("_fail", F.coalesce((F.col("action_status") == "failure").cast("int"), F.lit(0)))
     # First use of an address or device: one marker row per (entity, value), sent to the
-    # chunk of that first event, so the flag travels with the single shuffle below.
-    markers = first_use_markers(everything, chunk_seconds)
+    # second of that first event, so the flag travels with the shuffle of the events.
+    markers = first_use_markers(everything)
     if older is not None:
         in_window = markers.join(ev.select("event_id"), "event_id", "left_semi")
         older_markers = (markers.join(ev.select("event_id"), "event_id", "left_anti")
                   .join(ev.select("entity_id").distinct(), "entity_id", "left_semi"))
         markers = in_window
-    both = rows.unionByName(markers, allowMissingColumns=True).repartition(*part)
-    per_event = Window.partitionBy("entity_id", "_chunk", "event_id")
+    second = ["entity_id", "_sec"]
+    both = (ev.withColumn("_real", F.lit(1)).unionByName(markers, allowMissingColumns=True)
+            .repartition(*second))
+    per_event = Window.partitionBy(*second, "event_id")
     flagged = (both.withColumn("is_new_ip", F.coalesce(F.max("_mk_ip").over(per_event), F.lit(0)))
                .withColumn("is_new_device", F.coalesce(F.max("_mk_dev").over(per_event), F.lit(0)))
-               .filter(F.col("_real") == 1).drop("_real", "_mk_ip", "_mk_dev"))
-    flagged = flagged.withColumn("is_new_ip", F.when(F.col("_halo"), F.lit(0))
-                                 .otherwise(F.col("is_new_ip")).cast("int")) \
-        .withColumn("is_new_device", F.when(F.col("_halo"), F.lit(0))
-                    .otherwise(F.col("is_new_device")).cast("int"))
-
-    order = Window.partitionBy(*part).orderBy("_us", "event_id")
+               .filter(F.col("_real") == 1).drop("_real", "_mk_ip", "_mk_dev", "_chunk"))
+    order = Window.partitionBy(*second).orderBy("_us", "event_id")
     run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def older_than(w: int):
-        return (Window.partitionBy(*part).orderBy("_sec")
-                .rangeBetween(Window.unboundedPreceding, -(w + 1)))
-
-    own = (~F.col("_halo")).cast("int")
-    prev = F.lag(F.struct("_us", "event_id", "lat", "lon", "device_fingerprint",
-                          "auth_method")).over(order)
-    cols = {
-        "_prev_local": prev,
-        "_own_rn": F.sum(own).over(run),
-        "_own_new_ips": F.sum(own * F.col("is_new_ip")).over(run),
-        "_cum_all": F.count(F.lit(1)).over(run),
-        "_cum_fail": F.sum("_fail").over(run),
-        "_old_fail": F.sum("_fail").over(older_than(FAILURE_WINDOW)),
-    }
-    for name, w in ROLLING_WINDOWS.items():
-        cols["_old_" + name] = F.count(F.lit(1)).over(older_than(w))
-    local = flagged.withColumns(cols).filter(~F.col("_halo"))
-
-    # Per-chunk summary straight from the clean log and the markers (partial aggregates),
-    # so the event rows are shuffled only once, above.
-    chunks = ev.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.struct("_us", "event_id", "lat", "lon", "device_fingerprint",
-                       "auth_method")).alias("_last"))
-    new_ips = (markers.filter(F.col("_mk_ip") == 1).groupBy(*part)
-               .agg(F.count(F.lit(1)).alias("_n_new_ips")))
-    chunks = chunks.join(new_ips, part, "left").na.fill(0, ["_n_new_ips"])
-    by_entity = Window.partitionBy("entity_id").orderBy("_chunk")
-    before = by_entity.rowsBetween(Window.unboundedPreceding, -1)
-    context = (chunks.select(
-        *part,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset_n"),
-        F.coalesce(F.sum("_n_new_ips").over(before), F.lit(0)).alias("_offset_ips"),
-        F.lag("_last").over(by_entity).alias("_prev_chunk"))
-        .join(entity_statistics(everything), "entity_id"))
+    local = flagged.withColumns({
+        "_prev_in_second": F.lag(F.struct(*LAST_EVENT)).over(order),
+        "_rn": F.row_number().over(order),
+        "_fails": F.sum("_fail").over(run),
+        "_new_ips": F.sum("is_new_ip").over(run),
+    })
+
+    timeline = _timeline(ev, markers, chunk_seconds)
+    timeline = timeline.join(entity_statistics(everything), "entity_id")
     if older is not None:
         prior_counts = (older.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n_older"))
                         .join(older_markers.filter(F.col("_mk_ip") == 1).groupBy("entity_id")
                               .agg(F.count(F.lit(1)).alias("_ips_older")), "entity_id", "full"))
-        context = (context.join(prior_counts, "entity_id", "left")
-                   .withColumn("_offset_n", F.col("_offset_n") + F.coalesce("_n_older", F.lit(0)))
-                   .withColumn("_offset_ips", F.col("_offset_ips") + F.coalesce("_ips_older", F.lit(0)))
-                   .drop("_n_older", "_ips_older"))
-
-    feats = local.join(context, part)
-    p = F.when(F.col("_own_rn") == 1, F.col("_prev_chunk")).otherwise(F.col("_prev_local"))
-    feats = feats.withColumn("_p", p)
+        timeline = (timeline.join(prior_counts, "entity_id", "left")
+                    .withColumn("_n_before", F.col("_n_before") + F.coalesce("_n_older", F.lit(0)))
+                    .withColumn("_ips_before", F.col("_ips_before") + F.coalesce("_ips_older", F.lit(0)))
+                    .drop("_n_older", "_ips_older"))
+
+    feats = local.join(timeline, second).withColumn("_p", F.coalesce("_prev_in_second", "_prev"))
     gap = F.coalesce((F.col("_us") - F.col("_p._us")) / F.lit(1e6), F.lit(0.0))
     dist = haversine_km(F.col("_p.lat"), F.col("_p.lon"), F.col("lat"), F.col("lon"))
     cal = calendar_columns(F.col("timestamp"))
@@ -246,10 +263,9 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
     sess_std = F.when(F.col("_sess_std").isNull() | (F.col("_sess_std") == 0), F.lit(1.0)) \
         .otherwise(F.col("_sess_std"))
     hour_std = F.coalesce(F.col("_hour_std"), F.lit(1.0))
-    total = (F.col("_offset_n") + F.col("_own_rn")).cast("long")
-    counts = {name: (F.col("_cum_all") - F.coalesce(F.col("_old_" + name), F.lit(0))).cast("long")
-              for name in ROLLING_WINDOWS}
-    fail_in_hour = F.col("_cum_fail") - F.coalesce(F.col("_old_fail"), F.lit(0))
+    total = (F.col("_n_before") + F.col("_rn")).cast("long")
+    counts = {name: (F.col("_in_" + name) + F.col("_rn")).cast("long") for name in ROLLING_WINDOWS}
+    fail_in_hour = F.col("_failed_in_window") + F.col("_fails")
 
     derived = {
         **cal,
@@ -259,7 +275,7 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
         "distance_km": dist,
         "geo_velocity_kmh": F.when(gap > 0, F.least(dist / (gap / F.lit(3600.0)),
                                                     F.lit(MAX_VELOCITY_KMH))).otherwise(0.0),
-        "unique_ips_24h": (F.col("_offset_ips") + F.col("_own_new_ips")).cast("long"),
+        "unique_ips_24h": (F.col("_ips_before") + F.col("_new_ips")).cast("long"),
         "fingerprint_changed": F.coalesce(
             F.col("device_fingerprint") != F.col("_p.device_fingerprint"), F.lit(True)).cast("int"),
         "auth_method_changed": F.coalesce(
@@ -307,41 +323,24 @@ def sanitize_features(features: DataFrame) -> DataFrame:
                            *[finite_or_zero(F.col(c)).alias(c) for c in SANITIZED])
 
 
-def event_sequences(features: DataFrame, length: int = 10,
-                    chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+def event_sequences(features: DataFrame, length: int = 10, chunk_events: int = 4_096) -> DataFrame:
     """Per event, its entity's last ``length`` input vectors (this one last), zero-padded in front.
 
-    Built on the same day chunks as the features. The last ``length - 1``
-    events before a chunk travel into it as context rows: each of a chunk's
-    newest events is sent to the following non-empty chunks (at most
-    ``length - 1`` of them) for which it is still among the last events, so
-    an entity's history is never gathered in one task.
+    An entity's history is cut by event position (``total_historical_events``), so every chunk
+    has at most ``chunk_events`` rows of its own, plus the ``length - 1`` before it as context.
     """
-    width = len(MODEL_FEATURES)
     keep = length - 1
-    mm = with_time_keys(features.select("event_id", "entity_id", "timestamp",
-                                        model_vector(features).alias("v")), chunk_seconds)
-    by_entity = Window.partitionBy("entity_id").orderBy("_chunk")
-    chunks = (mm.groupBy("entity_id", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-              .select("entity_id", "_chunk", F.row_number().over(by_entity).alias("_k"),
-                      F.coalesce(F.sum("_n").over(by_entity.rowsBetween(
-                          Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"), "_n"))
-    newest = Window.partitionBy("entity_id", "_chunk").orderBy(F.col("_us").desc(),
-                                                                F.col("event_id").desc())
-    tail = (mm.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") <= keep)
-            .join(chunks, ["entity_id", "_chunk"])
-            .withColumn("_d", F.explode(F.sequence(F.lit(1), F.lit(max(keep, 1))))))
-    targets = chunks.select("entity_id", F.col("_k").alias("_kt"),
-                            F.col("_chunk").alias("_ct"), F.col("_before").alias("_bt"))
-    carried = (tail.join(targets, (tail["entity_id"] == targets["entity_id"])
-                         & ((tail["_k"] + tail["_d"]) == targets["_kt"]))
-               .filter((F.col("_r") - 1) + (F.col("_bt") - (F.col("_before") + F.col("_n"))) < keep)
-               .select(tail["entity_id"], F.col("_ct").alias("_chunk"), "_us", "event_id", "v",
-                       F.lit(True).alias("_ctx")))
-    rows = mm.select("entity_id", "_chunk", "_us", "event_id", "v", F.lit(False).alias("_ctx"))
-    both = rows.unionByName(carried)
-    w = (Window.partitionBy("entity_id", "_chunk").orderBy("_us", "event_id")
+    if chunk_events < keep:
+        raise ValueError("a chunk must hold the events that a sequence looks back on")
+    at = F.col("total_historical_events") - 1
+    rows = features.select("event_id", "entity_id", at.alias("_at"), model_vector(features).alias("v"),
+                           floor_div(at, chunk_events).alias("_chunk"))
+    carries = F.pmod("_at", F.lit(chunk_events)) >= chunk_events - keep
+    own = F.array(F.col("_chunk"))
+    both = rows.withColumn("_to", F.explode(
+        F.when(carries, F.array(F.col("_chunk"), F.col("_chunk") + 1)).otherwise(own)))
+    w = (Window.partitionBy("entity_id", "_to").orderBy("_at")
          .rowsBetween(-keep, Window.currentRow))
-    seq = both.withColumn("_s", F.collect_list("v").over(w)).filter(~F.col("_ctx"))
-    pad = F.array_repeat(F.array_repeat(F.lit(0.0), width), F.lit(length) - F.size("_s"))
+    seq = both.withColumn("_s", F.collect_list("v").over(w)).filter(F.col("_to") == F.col("_chunk"))
+    pad = F.array_repeat(F.array_repeat(F.lit(0.0), len(MODEL_FEATURES)), F.lit(length) - F.size("_s"))
     return seq.select("event_id", "entity_id", F.concat(pad, F.col("_s")).alias("sequence"))

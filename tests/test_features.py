@@ -1,6 +1,7 @@
 """Feature table against its SQL statement, plus hand-made edge cases."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -62,11 +63,18 @@ def test_hand_made_windows(spark):
     assert f[5]["unique_ips_24h"] == 3 and f[5]["total_historical_events"] == 5
 
 
-def test_sequences_hold_ten_vectors(spark):
-    seq = P.event_sequences(spark, sf_dir("odd"))
-    feats = P.model_matrix(spark, sf_dir("odd"))
-    row = seq.join(feats, ["event_id", "entity_id"]).first()
-    assert len(row["sequence"]) == 10 and row["sequence"][-1] == row["features"]
+@pytest.mark.parametrize("chunk_events", [9, 4_096])
+def test_sequences_hold_the_last_ten_vectors(spark, chunk_events):
+    feats = FE.build_features(P.log_events(spark, sf_dir("odd"))).cache()
+    vectors = {}
+    rows = feats.select("entity_id", "timestamp", "event_id", FE.model_vector(feats).alias("v")).collect()
+    expected = {}
+    for r in sorted(rows, key=lambda r: (r.entity_id, r.timestamp, r.event_id)):
+        past = vectors.setdefault(r.entity_id, [])
+        past.append(r.v)
+        expected[r.event_id] = [[0.0] * len(r.v)] * (10 - len(past)) + past[-10:]
+    got = {r.event_id: r.sequence for r in FE.event_sequences(feats, chunk_events=chunk_events).collect()}
+    assert got == expected
 
 
 @pytest.mark.parametrize("cut", ["2026-06-10 00:00:00", "2026-06-29 12:30:00"])
@@ -90,11 +98,23 @@ def test_prior_rows_give_same_features(spark, cut):
                 assert x == y, (k, c, x, y)
 
 
-def test_plan_moves_events_once_and_stays_in_the_jvm(spark):
+def test_plan_orders_events_inside_a_second_only(spark):
     df = P.build_feature_table(spark, sf_dir("sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    lines = [ln.strip(" :+-") for ln in plan.split("\n")]
-    over_union = sum(1 for a, b in zip(lines, lines[1:]) if a.startswith("Exchange") and b.startswith("Union"))
-    assert over_union == 1
-    assert not any(k in plan for k in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas",
-                                       "FlatMapGroupsInPandas"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.split("\n") if re.search(r"\bWindow \[", line)]
+    # Event rows carry the command list; rows per second and per chunk don't.
+    on_events = [line for line in windows if "is_new_ip" in line or "_rn" in line]
+    assert on_events and all(re.search(r"\[entity_id#\d+, _sec#\d+L?(, event_id#\d+L?)?\]", line) for line in on_events)
+    assert not any(k in plan for k in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"))
+
+
+def test_features_do_not_depend_on_the_session_zone(spark):
+    rows = _hand_made(spark)
+    cols = ["event_id", "hour_of_day", "day_of_week", "is_weekend", "is_off_hours", "typical_hour_mean", "hour_deviation"]
+    utc = sorted(map(tuple, FE.build_features(rows).select(*cols).collect()))
+    assert utc[0][1:5] == (22, 4, 0, 0)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(map(tuple, FE.build_features(rows).select(*cols).collect())) == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
