@@ -2,7 +2,6 @@
 
 from riskweave.functions.columns import (
     MODEL_FEATURES,
-    calendar_day_of_week,
     command_stats,
     display_name,
     entity_status,
@@ -15,7 +14,6 @@ from riskweave.functions.columns import (
 
 __all__ = [
     "MODEL_FEATURES",
-    "calendar_day_of_week",
     "command_stats",
     "display_name",
     "entity_status",

@@ -45,6 +45,8 @@ DISPLAY_NAMES = {
 
 EARTH_RADIUS_KM = 6371.0
 
+DAY_MICROS = 86_400_000_000
+
 
 def round_half_up(c: Column | str, digits: int) -> Column:
     """Round half up (towards +inf on a half) on doubles: floor(x * 10^d + 0.5) / 10^d."""
@@ -73,11 +75,6 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.when(any_null, F.lit(0.0)).otherwise(dist)
 
 
-def calendar_day_of_week(ts: Column) -> Column:
-    """Day of week with Monday 0 and Sunday 6."""
-    return F.weekday(ts)
-
-
 def command_stats(seq: Column) -> tuple[Column, Column]:
     """(number of tokens, number of distinct tokens) of a comma-joined command list.
 
@@ -114,10 +111,25 @@ def display_name(feature: Column) -> Column:
     return F.coalesce(F.try_element_at(table, feature), fallback)
 
 
+def parse_timestamp_text(c: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' with an optional 1-6 digit fraction as a UTC time; else null."""
+    return F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]X"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The day in UTC, whatever the session's time zone."""
+    us = F.unix_micros(ts)
+    days = (us - F.pmod(us, F.lit(DAY_MICROS))) / DAY_MICROS
+    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+
+
 def timestamp_text(ts: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss', plus '.ffffff' when the microseconds are not zero."""
-    base = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    micros = F.unix_micros(ts) % F.lit(1_000_000)
+    """'yyyy-MM-dd HH:mm:ss' in UTC, plus '.ffffff' when the microseconds are not zero."""
+    of_day = F.floor(F.pmod(F.unix_micros(ts), F.lit(DAY_MICROS)) / 1_000_000)
+    hour, minute = F.floor(of_day / 3_600), F.floor(of_day / 60) % 60
+    clock = [F.lpad(part.cast("string"), 2, "0") for part in (hour, minute, of_day % 60)]
+    base = F.concat_ws(" ", utc_date(ts).cast("string"), F.concat_ws(":", *clock))
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     frac = F.lpad(micros.cast("string"), 6, "0")
     return F.when(ts.isNull(), F.lit(None).cast("string")).when(
         micros == 0, base).otherwise(F.concat(base, F.lit("."), frac))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from riskweave.functions import MODEL_FEATURES
-from riskweave.session import state_dir
+from riskweave.session import materialize, state_dir
 
 WIDTH = len(MODEL_FEATURES)
 
@@ -194,14 +194,17 @@ class IsolationForest:
         psi = max(min(self.sample_size, n), 1)
         self.psi = psi
         seed = self.seed
-        # One shared pool of about 4 samples' worth of rows per tree (one hash per row),
-        # then per tree the psi pool rows with the smallest per-tree hash.
+        # One shared pool of about 4 samples' worth of rows per tree. Each row goes to one tree, or
+        # to several where the table is too small for that; a tree keeps the psi smallest hashes.
         rate = min(1.0, 4.0 * psi * self.n_trees / max(n, 1))
         pool = train.select("event_id", F.col(features).alias("x"))
         if rate < 1.0:
             pool = pool.filter(F.pmod(F.xxhash64(F.col("event_id"), F.lit(seed)), F.lit(1_000_000))
                                < F.lit(int(rate * 1_000_000)))
-        cand = (pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))))
+        each = min(self.n_trees, math.ceil(4.0 * psi * self.n_trees / max(n * rate, 1)))
+        first = F.pmod(F.xxhash64(F.col("event_id"), F.lit(seed + 2)), F.lit(self.n_trees))
+        cand = (pool.withColumn("tree", F.explode(F.sequence(first, first + each - 1)))
+                .withColumn("tree", F.pmod("tree", F.lit(self.n_trees)))
                 .withColumn("h", F.xxhash64(F.col("event_id"), F.col("tree"), F.lit(seed + 1))))
         w = Window.partitionBy("tree").orderBy("h")
         sample = cand.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= psi)
@@ -318,7 +321,9 @@ class KernelMeanOneClass:
         return map_vectors(df, features, "s", lambda x: z(x) @ mu)
 
     def decision(self, df: DataFrame, features: str = "scaled", out: str = "ocs_score") -> DataFrame:
-        return self.raw_scores(df, features).withColumn(out, F.col("s") - F.lit(self.offset)).drop("s")
+        """Below 0 outside the boundary, and about -1 for a row like none of the training rows."""
+        scale = max(self.offset, 1e-9)
+        return self.raw_scores(df, features).withColumn(out, (F.col("s") - F.lit(self.offset)) / F.lit(scale)).drop("s")
 
 
 def baseline_columns(iso: str = "iso_score", ocs: str = "ocs_score", cut: float = -0.5):
@@ -353,7 +358,7 @@ class SequenceReconstruction:
     def fit(self, train: DataFrame, stats: DataFrame, seq: str = "sequence"):
         flat = self._flat(train, seq, stats)
         n = len(flat.select("_flat").first()[0])
-        self.mean = flat.agg(F.array(*[F.avg(F.col("_flat")[i]) for i in range(n)]).alias("m"))
+        self.mean = materialize(flat.agg(F.array(*[F.avg(F.col("_flat")[i]) for i in range(n)]).alias("m")), "mean")
         centred = self._centre(flat)
         k = min(self.k, n)
         self.model = PCA(k=k, inputCol="_cv", outputCol="_pc").fit(centred)

@@ -11,17 +11,12 @@ from riskweave.session import materialize
 DETECTOR_WEIGHT = 0.6
 ERROR_WEIGHT = 0.4
 FLAG_ABOVE = 50.0
-# A selection of rows is resolved exactly by sorting once it is at most this large.
-EXACT_SORT_LIMIT = 100_000
 
 
 def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
     """Linearly interpolated quantile at position p * (m - 1) of the sorted values.
 
-    The two order statistics around the position are found exactly without a
-    global sort: approximate percentiles bracket them, rows below the bracket
-    are counted, and the bracket is narrowed until few enough rows remain to
-    be sorted.
+    The two order statistics around the position are found exactly without a global sort.
     """
     vals = materialize(df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull()),
                        "quantile-input")
@@ -31,30 +26,34 @@ def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
     pos = p * (m - 1)
     lo = int(pos)
     ranks = [lo] + ([lo + 1] if lo + 1 < m and pos > lo else [])
-    got = [_kth(vals, r, m) for r in ranks]
+    got = [kth_smallest(vals, r, m) for r in ranks]
     if len(got) == 1:
         return got[0]
     return got[0] + (pos - lo) * (got[1] - got[0])
 
 
-def _kth(vals: DataFrame, k: int, m: int) -> float:
-    """The k-th smallest (0-based) value of ``vals.x``."""
-    part, below = vals, 0
-    size = m
-    while size > EXACT_SORT_LIMIT:
-        q = (k - below) / max(size - 1, 1)
-        eps = 20.0 / 10_000
-        lo_q, hi_q = max(q - eps, 0.0), min(q + eps, 1.0)
-        a, b = part.agg(F.percentile_approx("x", [lo_q, hi_q], 10_000)).first()[0]
-        stats = part.agg(F.count_if(F.col("x") < a).alias("lt"),
-                         F.count_if((F.col("x") >= a) & (F.col("x") <= b)).alias("mid")).first()
-        if not (below + stats["lt"] <= k < below + stats["lt"] + stats["mid"]) or stats["mid"] >= size:
-            break
-        below += stats["lt"]
-        part = part.filter((F.col("x") >= a) & (F.col("x") <= b))
-        size = stats["mid"]
-    row = part.orderBy("x").offset(k - below).limit(1).first()
-    return row[0]
+def kth_smallest(vals: DataFrame, k: int, size: int):
+    """The k-th smallest (0-based) of the ``size`` values in column ``x``.
+
+    Approximate percentiles around the rank are counted exactly. Either one of them is the
+    value, or the search goes on between, below or above them, so ties end it at once.
+    """
+    spread = 20.0 / 10_000
+    while True:
+        q = k / max(size - 1, 1)
+        a, b = vals.agg(F.percentile_approx("x", [max(q - spread, 0.0), min(q + spread, 1.0)], 10_000)).first()[0]
+        x = F.col("x")
+        under_a, to_a, under_b, to_b = vals.agg(*(F.count_if(c) for c in (x < a, x <= a, x < b, x <= b))).first()
+        if under_a <= k < to_a:
+            return a
+        if under_b <= k < to_b:
+            return b
+        if k < under_a:
+            vals, size = vals.filter(x < a), under_a
+        elif k < under_b:
+            vals, k, size = vals.filter((x > a) & (x < b)), k - to_a, under_b - to_a
+        else:
+            vals, k, size = vals.filter(x > b), k - to_b, size - to_b
 
 
 def normalize_error(errors: DataFrame, fit_rows: str = "is_fit_row", p: float = 0.95):

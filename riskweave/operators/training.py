@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions import MODEL_FEATURES
-from riskweave.operators.scoring import _kth
+from riskweave.operators.scoring import kth_smallest
 from riskweave.session import materialize
 
 WIDTH = len(MODEL_FEATURES)
@@ -33,7 +33,7 @@ def stratified_split(mm: DataFrame, test_share: float = 0.2, seed: int = 42,
         if k <= 0:
             continue
         cls = h.filter(F.col("_y") == F.lit(r["_y"])).select(F.col("_h").alias("x"))
-        cuts.append((r["_y"], _kth(cls, k - 1, r["count"])))
+        cuts.append((r["_y"], kth_smallest(cls, k - 1, r["count"])))
     spark = mm.sparkSession
     cut = spark.createDataFrame(cuts, f"_y {h.schema['_y'].dataType.simpleString()}, _cut long")
     return (h.join(F.broadcast(cut), "_y", "left")
@@ -72,15 +72,6 @@ def encode_labels(labels: DataFrame, col: str = "label") -> DataFrame:
     return distinct.select("label", (F.row_number().over(w) - 1).cast("int").alias("index"))
 
 
-def decode_labels(indexed: DataFrame, encoding: DataFrame, col: str = "index",
-                  out: str = "label") -> DataFrame:
-    """Map class indexes back to names (the encoding is one row per class)."""
-    enc = encoding.select(F.col("index").alias(col), F.col("label").alias(out))
-    return indexed.join(F.broadcast(enc), col, "left")
-
-
-# ---- SMOTE ------------------------------------------------------------------------------
-
 def _dot(x, u):
     return F.aggregate(F.zip_with(x, u, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
 
@@ -219,7 +210,7 @@ def smote(rows: DataFrame, k: int = 5, seed: int = 42, label: str = "y_multi",
         if r > 0:
             cls_h = base.filter(F.col("cls") == F.lit(c)).select(
                 F.xxhash64(F.col("event_id"), F.lit(seed)).alias("x"))
-            cut = _kth(cls_h, r - 1, n)
+            cut = kth_smallest(cls_h, r - 1, n)
         extra[c] = (missing // n, cut)
     plan = spark.createDataFrame([(c, q, cut) for c, (q, cut) in extra.items()],
                                  "cls string, _q int, _cut long")

@@ -8,12 +8,15 @@ tables registered under their names; the tests compare both.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators import analyst as A
 from riskweave.operators import evaluation as V
-from riskweave.sources.alerts import current_alerts, load_alert_store as _load
+from riskweave.session import materialize, state_dir
+from riskweave.sources.alerts import AlertStore, current_alerts, load_alert_store as _load, read_alert_store
 from riskweave.sources.tables import read_table
 
 # Shared SQL: the current alert per event (exact repeats once, newest score wins).
@@ -192,8 +195,19 @@ def entity_history(spark: SparkSession, data_dir: str, entity_id: str | None = N
     return A.entity_history(cur, _busiest_entity(cur) if entity_id is None else entity_id, n)
 
 
-def refresh_entity_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.entity_risk(_cur(spark, data_dir))
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite the table at ``path`` and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _new_store(spark: SparkSession, name: str) -> str:
+    return state_dir(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def refresh_entity_risk(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Overwrite the stored entity risk table, which the entity pages read."""
+    return _stored(A.entity_risk(_cur(spark, data_dir)), out_path or _new_store(spark, "entity-risk"))
 
 
 REFRESH_ENTITY_RISK_SQL = f"""
@@ -229,7 +243,8 @@ FROM e QUALIFY rank <= 10
 
 
 def load_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load(read_table(spark, data_dir, "alerts"))
+    """The current alerts; none if the store is missing or can't be read."""
+    return _load(read_alert_store(spark, f"{data_dir}/alerts.parquet"))
 
 
 LOAD_ALERT_STORE_SQL = f"""
@@ -242,13 +257,13 @@ FROM cur
 """
 
 
-def upsert_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the later scoring run (model 2026.07-b) into the earlier store (2026.06-a)."""
-    from riskweave.sources.alerts import merge_alerts
+def upsert_alerts(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merge the later scoring run (model 2026.07-b) into the stored alerts of the earlier one."""
     alerts = read_table(spark, data_dir, "alerts")
-    store = alerts.filter(F.col("model_version") == "2026.06-a")
-    batch = alerts.filter(F.col("model_version") == "2026.07-b")
-    return merge_alerts(store, batch).select("event_id", "id", "model_version", "scored_at",
+    store = AlertStore(spark, store_path or _new_store(spark, "alert-store"))
+    store.merge(alerts.filter(F.col("model_version") == "2026.06-a"))
+    store.merge(alerts.filter(F.col("model_version") == "2026.07-b"))
+    return store.current().select("event_id", "id", "model_version", "scored_at",
                                              "risk_score")
 
 
@@ -418,19 +433,21 @@ FROM cls a, cls b
 """
 
 
-def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.evaluation_report(_scored(spark, data_dir).cache())
+def evaluation_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the metrics, the per-class report and the class confusion counts; return the metrics."""
+    out = out_path or _new_store(spark, "evaluation")
+    cur = materialize(_cur(spark, data_dir), "current-alerts")
+    _stored(V.class_report(V.class_pairs(cur)), f"{out}/class_report")
+    _stored(V.class_confusion(cur), f"{out}/class_confusion")
+    return _stored(V.evaluation_report(V.scored_alerts(cur)), f"{out}/metrics")
 
 
 def export_alerts_csv(spark: SparkSession, data_dir: str, attack_type: str = "all",
                       min_risk: float | None = None, out_path: str | None = None) -> DataFrame:
     """Rank, renumber and write the analyst CSV report (one file); return its rows."""
-    import uuid
-
     from riskweave.operators.export import export_rows, write_export_csv
-    from riskweave.session import materialize, state_dir
     rows = materialize(export_rows(_cur(spark, data_dir), attack_type, min_risk), "export")
-    write_export_csv(rows, out_path or state_dir(spark, f"export-{uuid.uuid4().hex}"))
+    write_export_csv(rows, out_path or _new_store(spark, "export"))
     return rows
 
 

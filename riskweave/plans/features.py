@@ -31,12 +31,10 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.build_features(log_events(spark, data_dir))
 
 
-def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(spark, data_dir)
-
-
-def write_feature_table(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Build the feature table and store it as Parquet for the later stages."""
+def build_feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Build the feature table and store it as Parquet for the later stages; return what is stored."""
+    if out_path is None:
+        return materialize(feature_table(spark, data_dir), "features")
     feature_table(spark, data_dir).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

@@ -7,6 +7,7 @@ defaults (``pipeline.FitParams``) follow the full training run.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from riskweave.operators import treeshap as TS
 from riskweave.plans import pipeline as PL
 from riskweave.plans.features import log_events
 from riskweave.session import materialize, state_dir
-from riskweave.sources.tables import read_table
+from riskweave.sources.tables import read_if_there, read_table
 
 QUERY_PARAMS = PL.FitParams(detector_rounds=20, classifier_trees=30, iso_trees=50)
 
@@ -123,7 +124,7 @@ def sequence_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attack type and class probabilities of the detector's flagged hold-out events."""
+    """Attack type and class probabilities of every event that the detector flags."""
     prep = _prepared(spark, data_dir)
     train = prep.filter(F.col("split") == "train")
     labels = [r["label"] for r in T.encode_labels(train.select(F.col("y_multi").alias("label")))
@@ -131,8 +132,7 @@ def attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     balanced = T.smote(train.filter(F.col("y_binary") == 1).select("event_id", "y_multi", "features"))
     clf = M.train_attack_classifier(balanced, labels, num_trees=QUERY_PARAMS.classifier_trees)
     det = _detector(prep)
-    test = M.detector_probability(det, prep.filter(F.col("split") == "test"))
-    flagged = test.filter(F.col("p") > 0.5)
+    flagged = M.detector_probability(det, prep).filter(F.col("p") > 0.5)
     return M.predict_attack_type(clf, labels, flagged).select(
         "event_id", "y_multi", F.col("model_type").alias("predicted_attack_type"),
         F.col("model_confidence").alias("attack_confidence"))
@@ -213,14 +213,19 @@ def score_live_rows(models: PL.DetectionModels, log: DataFrame, live_seen: DataF
 
 
 def fitted_models(spark: SparkSession, data_dir: str, models_path: str | None = None):
-    if models_path is not None:
-        return PL.load(models_path)
-    feats = materialize(FE.build_features(log_events(spark, data_dir)))
-    return PL.fit(PL.prepare(feats, QUERY_PARAMS), QUERY_PARAMS)
+    """The saved models of ``models_path``; they are fitted on the log and saved if none are there.
+
+    Without a path, each data folder has its own place under the checkpoint folder.
+    """
+    path = models_path or state_dir(spark, f"models-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+    if read_if_there(spark, f"{path}/meta") is None:
+        feats = materialize(FE.build_features(log_events(spark, data_dir)))
+        PL.save(PL.fit(PL.prepare(feats, QUERY_PARAMS), QUERY_PARAMS), path)
+    return PL.load(path)
 
 
 def score_new_events(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
-    """Score live events with models fitted on the log and features over each entity's history.
+    """Score live events with the saved models and features over each entity's history.
 
     New events may carry only entity, time, address and resource; the missing
     fields stay null and the features treat them as such.

@@ -20,7 +20,7 @@ from pyspark.ml.feature import PCAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions import MODEL_FEATURES, severity
+from riskweave.functions import MODEL_FEATURES
 from riskweave.operators import explain as X
 from riskweave.operators import features as FE
 from riskweave.operators import models as M
@@ -29,8 +29,6 @@ from riskweave.operators import training as T
 from riskweave.operators import treeshap as TS
 from riskweave.session import materialize
 
-MIN_SEQUENCE_ROWS = 100
-
 
 @dataclass
 class FitParams:
@@ -41,6 +39,7 @@ class FitParams:
     pca_components: int = 64
     test_share: float = 0.2
     seed: int = 42
+    use_sequences: bool = True  # without them the risk is the detector's alone
 
 
 @dataclass
@@ -86,7 +85,7 @@ def fit(prepared: DataFrame, params: FitParams = FitParams()) -> DetectionModels
         classifier = M.train_attack_classifier(balanced, labels,
                                                num_trees=params.classifier_trees, seed=params.seed)
     models = DetectionModels(scaler, iso, ocs, detector, labels, classifier)
-    if normal.count() > MIN_SEQUENCE_ROWS:
+    if params.use_sequences:
         models.seq = M.SequenceReconstruction(params.pca_components).fit(normal, scaler)
         errs = materialize(models.seq.error(prepared.select("event_id", "sequence", "y_binary",
                                                              "split")).drop("sequence"), "seq-errors")
@@ -183,7 +182,3 @@ def load(path: str) -> DetectionModels:
         models.seq = seq
     models.trees = M.tree_arrays(detector)
     return models
-
-
-def with_severity(df: DataFrame) -> DataFrame:
-    return df.withColumn("severity", severity(F.col("risk_score")))

@@ -1,15 +1,12 @@
-"""Session helpers: a tuned local session, checkpoint folders and size-checked broadcasts."""
+"""Session helpers: a tuned local session and the shared checkpoint folder."""
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows a lookup table may hold and still be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -36,8 +33,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there; only when it is unset (a local test
-    session) is a private temporary folder created and registered.
+    A cluster has to name a shared folder there. Only a session whose tasks run in its own
+    process gets a private temporary folder when none is named.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -45,6 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
             return jdir.get()
+        if not re.fullmatch(r"local(\[.*\])?", conf.get("spark.master", "local")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="riskweave-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return path
@@ -69,27 +68,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     pushdown) instead of recomputing the lineage; the write also cuts the
     lineage for executor loss.
     """
-    import uuid
     spark = df.sparkSession
     path = state_dir(spark, f"{name}-{uuid.uuid4().hex}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged and the planner uses a
-    shuffle join (with adaptive skew splitting) instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python can open a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")

@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskweave.functions.columns import parse_timestamp_text
 from riskweave.sources.schemas import ALERTS
-from riskweave.sources.tables import read_or_empty
-
-log = logging.getLogger(__name__)
-
-TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-
-
-def parse_timestamp_text(c):
-    """'yyyy-MM-dd HH:mm:ss' with an optional 1-6 digit fraction as a UTC time; else null."""
-    return F.try_to_timestamp(c, F.lit(TIMESTAMP_TEXT_FORMAT))
+from riskweave.sources.tables import read_if_there, read_or_empty
 
 
 def newest_per_event(alerts: DataFrame, key: str = "event_id") -> DataFrame:
@@ -62,6 +52,28 @@ def merge_alerts(store: DataFrame, batch: DataFrame) -> DataFrame:
     return newest_per_event(store.unionByName(batch))
 
 
-def write_alert_store(df: DataFrame, path: str) -> None:
-    """Overwrite the stored alert table atomically per write (Parquet)."""
-    df.write.mode("overwrite").parquet(path)
+class AlertStore:
+    """The stored alert table, as one folder per version.
+
+    A merge writes the next version whole and then its commit, so readers never see half a
+    merge, and one that stopped is repaired by running it again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def version(self) -> int:
+        commits = read_if_there(self.spark, f"{self.path}/commits")
+        return -1 if commits is None else commits.agg(F.max("v")).first()[0]
+
+    def current(self) -> DataFrame:
+        v = self.version()
+        if v < 0:
+            return self.spark.createDataFrame([], ALERTS)
+        return self.spark.read.schema(ALERTS).parquet(f"{self.path}/rows-{v}")
+
+    def merge(self, batch: DataFrame) -> None:
+        """Upsert a scoring run; the same run again changes nothing."""
+        v = self.version() + 1
+        merge_alerts(self.current(), batch).write.mode("overwrite").parquet(f"{self.path}/rows-{v}")
+        self.spark.range(1).write.mode("overwrite").parquet(f"{self.path}/commits/v={v}")

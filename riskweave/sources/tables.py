@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,11 +25,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored Parquet table, or None if nothing is stored there yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType,
                   fmt: str = "parquet") -> DataFrame:
-    """Read a stored result; a missing or unreadable store gives no rows and a log message."""
+    """Read a stored result; a missing or unreadable store gives no rows and a log message.
+
+    JSON stores hold one record a line or one array of records; malformed records are left out.
+    """
     try:
-        df = spark.read.schema(schema).format(fmt).load(path)
+        reader = spark.read.schema(schema).format(fmt)
+        if fmt == "json":
+            start = spark.read.text(path).filter(F.trim("value") != "").first()
+            reader = reader.option("mode", "DROPMALFORMED").option(
+                "multiLine", start is not None and start["value"].lstrip().startswith("["))
+        df = reader.load(path)
         df.limit(0).collect()  # surfaces a missing path or a bad footer now
         return df
     except Exception as exc:  # the store is optional for the analyst layer

@@ -93,3 +93,26 @@ def test_ingest_writes_tables(spark, tmp_path):
     out = P.ingest_access_log(spark, sf_dir("odd"), out_dir=str(tmp_path))
     assert out.count() > 0
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() > 0
+
+
+def test_fields_are_not_lost(spark):
+    # Made-up upload lines: an empty first field with 14 and with 15 fields, and a very long quoted list.
+    rest = "user,2026-06-01 01:00:00,1.1.1.1,C,1,2,r,t,5,success,{},p,normal"
+    raw = [(1, "f.csv", 1, "," + rest.format("read")), (2, "f.csv", 2, "," + rest.format("read") + ",more"),
+           (3, "f.csv", 3, "U," + rest.format('"' + ",".join(["read"] * 5_000) + '"'))]
+    rows, bad = parse_log_lines(spark.createDataFrame(raw, LOG_LINES))
+    got = {r["line_no"]: r for r in rows.collect()}
+    assert set(got) == {1, 3} and [r["line_no"] for r in bad.collect()] == [2]
+    assert got[1]["entity_id"] is None and got[1]["entity_type"] == "user" and got[1]["label"] == "normal"
+    assert got[3]["command_sequence"].count("read") == 5_000
+
+
+def test_late_row_with_the_last_mark_is_folded(spark, tmp_path):
+    src = read_table(spark, sf_dir("sf0.001"), "access_log").dropDuplicates(["event_id"])
+    one, two = src.limit(2).collect()
+    rows = [one, two.__class__(*[one["ingested_at"] if f == "ingested_at" else two[f] for f in src.columns])]
+    first, both = (spark.createDataFrame([tuple(r) for r in rows[:n]], src.schema) for n in (1, 2))
+    deduper = IncrementalDeduper(spark, str(tmp_path))
+    assert deduper.fold(first).count() == 1
+    assert deduper.fold(both).count() == 2
+    assert deduper.fold(both).count() == 2

@@ -2,6 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from riskweave.operators.evaluation import precision_at_budget
+from riskweave.operators.scoring import exact_quantile
+from riskweave.plans import analyst as PA
 from riskweave.plans import features as PF
 from riskweave.sources.alerts import read_alert_store
 from riskweave.sources.ingest import read_access_log_csv
@@ -35,7 +38,7 @@ def test_missing_store_gives_no_rows(spark, tmp_path):
 
 
 def test_feature_table_written(spark, tmp_path):
-    out = PF.write_feature_table(spark, sf_dir("sf0.001"), str(tmp_path / "f"))
+    out = PF.build_feature_table(spark, sf_dir("sf0.001"), str(tmp_path / "f"))
     assert out.count() > 0 and "geo_anomaly_score" in out.columns
 
 
@@ -51,3 +54,29 @@ def test_export_writes_one_csv_file(spark, tmp_path):
         lines = list(csv.reader(fh))
     assert lines[0] == rows.columns and len(lines) - 1 == rows.count()
     assert [int(r[0]) for r in lines[1:]] == list(range(len(lines) - 1))
+
+
+def test_stored_tables_are_read_back(spark, tmp_path):
+    d = sf_dir("odd")
+    risk = PA.refresh_entity_risk(spark, d, f"{tmp_path}/risk")
+    assert spark.read.parquet(f"{tmp_path}/risk").count() == risk.count() > 0
+    PA.evaluation_report(spark, d, f"{tmp_path}/eval")
+    assert all(spark.read.parquet(f"{tmp_path}/eval/{t}").count() > 0 for t in ("metrics", "class_report", "class_confusion"))
+    first = PA.upsert_alerts(spark, d, f"{tmp_path}/store").collect()
+    again = PA.upsert_alerts(spark, d, f"{tmp_path}/store").collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_alert_store_may_be_missing_invalid_or_an_array(spark, tmp_path):
+    assert PA.load_alert_store(spark, f"{tmp_path}/nothing").count() == 0
+    for name, text, rows in (("bad", "no json\n{", 0), ("array", '[{"id": 1,\n "event_id": 5}, {"id": 2}]', 2), ("lines", '{"id": 1}\n{"id": 2}\n', 2)):
+        (tmp_path / name).write_text(text)
+        assert read_alert_store(spark, f"{tmp_path}/{name}", "json").count() == rows
+
+
+def test_precision_with_many_ties_and_a_large_budget(spark):
+    rows = spark.range(30_000).select("id", (F.col("id") % 3 == 0).alias("y"), F.lit(7.0).alias("risk_score"))
+    got = precision_at_budget(rows.union(spark.range(-5, 0).select("id", F.lit(True), F.lit(9.0))), 0.5).first()
+    assert got.k == 15_002 and got.precision_at_k == (5 + sum(i % 3 == 0 for i in range(14_997))) / 15_002
+    assert exact_quantile(rows, "risk_score", 0.95) == 7.0
+    assert exact_quantile(rows, "id", 0.95) == 0.95 * 29_999
