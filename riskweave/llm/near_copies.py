@@ -9,7 +9,9 @@
    threshold: the bits in which two sketches differ tell the similarity closely when it is
    high. Pairs that remain are confirmed on their full sets.
 4. In buckets that still hold several groups, every node outside the largest group meets the
-   nodes of the other groups; the join itself compares the sketches and puts out what remains. After that each pair of a bucket is in one group or was tested.
+   nodes of the other groups; the join itself compares the sketches and puts out what remains.
+   After that each pair of a bucket is in one group or was tested. This step grows with the
+   number of pairs that are almost similar enough.
 
 Two sets at the threshold of 0.8 share no band with a probability of 3 in a million.
 """
@@ -81,24 +83,29 @@ def _promising(a: str, b: str, percent: int) -> Column:
             & (differ <= shingles.odd_limit(percent / 100 - MARGIN)))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _full_sets(wanted: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(node, shingles) for nodes with the ``place`` of one of their texts."""
+    return materialize(texts.join(wanted, "place").select("node", _sets(words)("text", "node").alias("shingles"))
+                       .where("shingles is not null").dropDuplicates(["node"]), "sets")
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    side = nodes.select("node", "n", "odd", "place")
-    a, b = (side.select(*(F.col(c).alias(f"{c}_{x}") for c in side.columns)) for x in "ab")
-    near = materialize(
-        pairs.distinct().join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
-        .where(_promising("_a", "_b", percent)).select("a", "b", "place_a", "place_b"), "near")
-    wanted = near.select(F.explode(F.array(
-        F.struct(F.col("a").alias("node"), F.col("place_a").alias("place")),
-        F.struct(F.col("b").alias("node"), F.col("place_b").alias("place")))).alias("x")).select("x.*").distinct()
-    full = materialize(
-        texts.join(wanted, "place").select("node", _sets(words)("text", "node").alias("shingles"))
-        .where("shingles is not null").dropDuplicates(["node"]), "sets")
-    return (near.select("a", "b").join(full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
+    a, b = (nodes.select(*(F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "odd"))) for x in "ab")
+    near = materialize(pairs.distinct().join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
+                       .where(_promising("_a", "_b", percent)).select("a", "b"), "near")
+    return (near.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
             .where(_similar(percent)("set_a", "set_b")).select("a", "b"))
 
 
+def _across(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket, of different groups, that the sketches allow for."""
+    other = left.select(F.col("bucket").alias("of"), *(F.col(c).alias(f"{c}_x") for c in ("node", "label", "n", "odd")))
+    met = (F.col("of") == F.col("bucket")) & (F.col("label_x") != F.col("label")) & _promising("_x", "", percent)
+    return other.join(right, met).select(F.least("node_x", "node").alias("a"), F.greatest("node_x", "node").alias("b"))
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
                      doc_id: str = "doc_id") -> DataFrame:
     """One row per document: doc_id, place, node, n_shingles, component_id, grouped.
@@ -119,25 +126,23 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: s
     banded = nodes.select(F.explode("bands").alias("bucket"), "node")
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(banded.join(shared, "bucket"), "members")
+    wanted = members.select("node").distinct().join(nodes.select("node", "place"), "node")
+    full = _full_sets(wanted, texts, words)
     central = members.groupBy("node").agg(F.sum("size").alias("meets"))
     ranked = members.join(central, "node").groupBy("bucket").agg(
         F.max(F.struct("meets", "node")).alias("first"), F.min(F.struct("meets", "node")).alias("last"))
     pairs = members.join(ranked, "bucket").select("node", F.explode(F.array("first.node", "last.node")).alias("other")).where("node <> other")
-    links = materialize(_confirmed(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")),
-                                   nodes, texts, words, percent), "links")
+    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    links = materialize(_confirmed(pairs, nodes, full, percent), "links")
     labels = connected_components(links)
 
-    placed = members.select("bucket", "node").join(labels, "node", "left").select(
-        "bucket", "node", F.coalesce("label", "node").alias("label"))
-    parts = materialize(placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n")), "parts")
-    largest = (parts.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("all"),
-                                          F.count(F.lit(1)).alias("labels"))
-               .where("labels > 1 and all > 3").select("bucket", F.col("top.label").alias("top")))
-    open_buckets = materialize(placed.join(largest, "bucket").join(nodes.select("node", "n", "odd"), "node"), "open")
-    outside = open_buckets.where("label <> top").select("bucket", *(F.col(c).alias(f"{c}_x") for c in ("node", "label", "n", "odd")))
-    met = (outside.bucket == open_buckets.bucket) & (F.col("label_x") != F.col("label")) & _promising("_x", "", percent)
-    rest = outside.join(open_buckets, met).select(F.least("node_x", "node").alias("a"), F.greatest("node_x", "node").alias("b"))
-    labels = connected_components(links.union(_confirmed(rest, nodes, texts, words, percent)))
+    placed = members.join(labels, "node", "left").select("bucket", "size", "node", F.coalesce("label", "node").alias("label"))
+    parts = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    largest = (parts.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.count(F.lit(1)).alias("labels"))
+               .where("labels > 1").select("bucket", F.col("top.label").alias("top")))
+    still = materialize(placed.where("size > 3").join(largest, "bucket").join(nodes.select("node", "n", "odd"), "node"), "open")
+    rest = _across(still.where("label <> top"), still, percent)
+    labels = connected_components(links.union(_confirmed(rest, nodes, full, percent)))
 
     named = nodes.select("node", "low").join(labels, "node", "left").select(
         "node", "low", F.coalesce("label", "node").alias("grouped"))
