@@ -35,14 +35,17 @@ def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
 def kth_smallest(vals: DataFrame, k: int, size: int):
     """The k-th smallest (0-based) of the ``size`` values in column ``x``.
 
-    Approximate percentiles around the rank are counted exactly. Either one of them is the
-    value, or the search goes on between, below or above them, so ties end it at once.
+    The values next to approximate percentiles around the rank are counted exactly. Either one
+    of them is the value, or the search goes on between, below or above them. So ties end it at
+    once, and each turn leaves out at least one value.
     """
     spread = 20.0 / 10_000
     while True:
         q = k / max(size - 1, 1)
-        a, b = vals.agg(F.percentile_approx("x", [max(q - spread, 0.0), min(q + spread, 1.0)], 10_000)).first()[0]
+        low, high = vals.agg(F.percentile_approx("x", [max(q - spread, 0.0), min(q + spread, 1.0)], 10_000)).first()[0]
         x = F.col("x")
+        # Percentiles of large integers are rounded, so take the values that are there.
+        a, b = vals.agg(F.coalesce(F.max(F.when(x <= low, x)), F.min(x)), F.coalesce(F.min(F.when(x >= high, x)), F.max(x))).first()
         under_a, to_a, under_b, to_b = vals.agg(*(F.count_if(c) for c in (x < a, x <= a, x < b, x <= b))).first()
         if under_a <= k < to_a:
             return a

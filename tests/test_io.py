@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from riskweave.operators.evaluation import precision_at_budget
-from riskweave.operators.scoring import exact_quantile
+from riskweave.operators.scoring import exact_quantile, kth_smallest
 from riskweave.plans import analyst as PA
 from riskweave.plans import features as PF
 from riskweave.sources.alerts import read_alert_store
@@ -80,3 +80,9 @@ def test_precision_with_many_ties_and_a_large_budget(spark):
     assert got.k == 15_002 and got.precision_at_k == (5 + sum(i % 3 == 0 for i in range(14_997))) / 15_002
     assert exact_quantile(rows, "risk_score", 0.95) == 7.0
     assert exact_quantile(rows, "id", 0.95) == 0.95 * 29_999
+
+
+def test_rank_search_on_large_integers(spark):
+    keys = spark.range(500).select(F.xxhash64("id").alias("x"))
+    ordered = sorted(r.x for r in keys.collect())
+    assert [kth_smallest(keys, k, 500) for k in (0, 1, 250, 498, 499)] == [ordered[k] for k in (0, 1, 250, 498, 499)]
