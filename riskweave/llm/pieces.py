@@ -25,7 +25,7 @@ SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Longer words, which hardly repeat, are merged one by one.
 LONG_WORD = 48
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 #: Leading bits of a hash that tell most substrings from pieces without a search.
 FILTER_BITS = 20
 NEVER = np.int64(2 ** 62)
@@ -106,21 +106,21 @@ class Vocabulary:
         out[maybe] = np.where(self.keys[at] == some, self.order[at], -1)
         return out
 
-    def fits(self, prefix: np.ndarray, cut: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def fits(self, prefix: np.ndarray, row: np.ndarray, cut: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging keeps the cut between the pieces ``left`` and ``right`` of each row.
 
         The merges beside the cut are undone, last one first. A pair that touches the cut would
         have joined if its merge comes before the next one that takes part of it away.
         """
         out = np.ones(len(left), bool)
-        row, until = np.arange(len(left)), np.full(len(left), NEVER)
-        while len(row):
+        at, until = np.arange(len(left)), np.full(len(left), NEVER)
+        while len(at):
             start, end = cut - self.length[left], cut + self.length[right]
             joined = self.find(prefix[row, end] - prefix[row, start] * self.power[end - start])
             broken = (joined >= 0) & (joined < until)
-            out[row[broken]] = False
+            out[at[broken]] = False
             more = ~broken & (np.maximum(left, right) >= self.singles) & (np.maximum(self.second[left], self.first[right]) >= 0)
-            row, left, right = row[more], left[more], right[more]
+            at, row, cut, left, right = at[more], row[more], cut[more], left[more], right[more]
             a, b = np.where(left == len(self.length) - 1, -1, left), np.where(right == len(self.length) - 1, -1, right)
             undo_left = a > b
             # Of equal merges the one further left comes first.
@@ -135,14 +135,16 @@ class Vocabulary:
         unknown = len(self.length) - 1
         back = np.full((size + 1, n), -1)
         for end in range(1, size + 1):
-            for k in range(1, min(end, self.longest) + 1):
-                piece = self.find(prefix[:, end] - prefix[:, end - k] * self.power[k])
-                if k == 1:
-                    piece = np.where(piece < 0, unknown, piece)
-                row = np.flatnonzero(piece >= 0)
-                if end > k and len(row):
-                    row = row[self.fits(prefix[row], end - k, back[end - k, row], piece[row])]
-                back[end, row] = np.maximum(back[end, row], piece[row])
+            starts = np.arange(max(end - self.longest, 0), end)
+            hashes = prefix[:, end, None] - prefix[:, starts] * self.power[end - starts]
+            piece = self.find(hashes.ravel()).reshape(hashes.shape)
+            piece[:, -1] = np.where(piece[:, -1] < 0, unknown, piece[:, -1])
+            row, k = np.nonzero(piece >= 0)
+            piece, cut = piece[row, k], starts[k]
+            good = cut == 0
+            inner = np.flatnonzero(~good)
+            good[inner] = self.fits(prefix, row[inner], cut[inner], back[cut[inner], row[inner]], piece[inner])
+            np.maximum.at(back[end], row[good], piece[good])
         out: list[list[int]] = [[] for _ in words]
         at = np.full(n, size)
         while (row := np.flatnonzero(at > 0)).size:
@@ -159,7 +161,7 @@ def vocabulary(path: str) -> Vocabulary:
 
 
 class WordPieces(dict):
-    """Ids by word, words being what stands from one run of spaces to the next."""
+    """Ids (as bytes) by word, words being what stands from one run of spaces to the next."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -173,11 +175,11 @@ class WordPieces(dict):
         equal = defaultdict(list)
         for w in new:
             if len(w) > LONG_WORD or w[1:2] == SPACE:
-                self[w] = np.array(self.vocabulary.spelled(self.vocabulary.merged(w)[0]), np.int32)
+                self[w] = np.array(self.vocabulary.spelled(self.vocabulary.merged(w)[0]), np.int32).tobytes()
             else:
                 equal[len(w)].append(w)
         for group in equal.values():
-            self.update(zip(group, (np.array(x, np.int32) for x in self.vocabulary.encode_equal(group))))
+            self.update(zip(group, (np.array(x, np.int32).tobytes() for x in self.vocabulary.encode_equal(group))))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = []
@@ -194,7 +196,7 @@ class WordPieces(dict):
                 out.append(SPACE * (spaces + 1) + words[-1])
             split.append(out)
         self.learn({w for words in split for w in words})
-        return [np.concatenate([self[w] for w in words]) if words else np.empty(0, np.int32) for words in split]
+        return [np.frombuffer(b"".join([self[w] for w in words]), np.int32) for words in split]
 
 
 @functools.lru_cache(maxsize=1)
@@ -210,7 +212,7 @@ def decode(ids: np.ndarray, path: str) -> str:
 
 
 #: Texts that are split into words at a time.
-TOGETHER = 2048
+TOGETHER = 1024
 
 
 def encoded(path: str) -> Callable[..., Column]:
