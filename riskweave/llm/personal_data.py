@@ -136,17 +136,23 @@ def disclosing_terms(found: DataFrame, generalise: float = GENERALISE, remove: f
     """
     near = materialize(_near_words(found), "near-words")
     entities = near.groupBy("entity").agg(F.count_distinct("place").alias("with_entity"))
+    n = found.select(F.count(F.lit(1)).alias("n")).first()["n"]
+
+    def disclosure(with_term: str) -> Column:
+        information = F.log(F.lit(float(max(n, 1))) / F.col("with_entity"))
+        shared = F.log(F.lit(float(max(n, 1))) * F.col("both") / (F.col(with_term) * F.col("with_entity")))
+        return F.when(information > 0, shared / information).otherwise(0.0)
+
+    # A word is in at least as many documents as stand near values, which rules most words out early.
+    near_values = near.groupBy("term").agg(F.count_distinct("place").alias("near_values"))
     pairs = materialize(near.groupBy("entity", "term").agg(
         F.count_distinct("place").alias("both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity"), "pairs")
+        .where(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity").join(near_values, "term")
+        .where(disclosure("near_values") >= generalise), "pairs")
     terms = materialize(pairs.select("term").distinct(), "terms")
     in_docs = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
     known = in_docs.join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    n = found.select(F.count(F.lit(1)).alias("n")).first()["n"]
-    information = F.log(F.lit(float(n)) / F.col("with_entity"))
-    shared = F.log(F.lit(float(n)) * F.col("both") / (F.col("with_term") * F.col("with_entity")))
-    telling = pairs.join(known, "term").select("entity", "term", F.when(information > 0, shared / information)
-                                               .otherwise(0.0).alias("disclosure")).where(F.col("disclosure") >= generalise)
+    telling = pairs.join(known, "term").select("entity", "term", disclosure("with_term").alias("disclosure")).where(F.col("disclosure") >= generalise)
     kind = F.when(F.col("disclosure") >= remove, "removed").otherwise("term")
     rank = F.when(kind == "term", len(PATTERNS)).otherwise(len(PATTERNS) + 1)
     spans = near.join(telling, ["entity", "term"]).groupBy("place", "start", "end").agg(F.max("disclosure").alias("disclosure"))
