@@ -1,10 +1,10 @@
 """Personal data in texts: known forms by pattern, and words that give them away.
 
-Mail addresses, IP addresses, card and phone numbers are found by pattern and checked. Words
-around them can reveal the same person after the number itself is gone. How strongly a word
-does so is estimated from the corpus: its pointwise mutual information with the value, as a
+Mail addresses, IP addresses, card and phone numbers are found by pattern and checked. Other
+words of the same texts can reveal the person after the number itself is gone. How strongly a
+word does so is estimated from the corpus: its pointwise mutual information with the value, as a
 share of the value's own information content. At 1 the word occurs with that value only. Words
-above one limit are generalised, above a higher one removed.
+above one limit are generalised, above a higher one removed, wherever they stand.
 
 Everything is made of built-in functions. Positions are in code points, ends exclusive.
 """
@@ -28,10 +28,9 @@ PATTERNS = {
 #: A text without this can't hold the kind.
 NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 LABELS = {**{kind: f"[{kind.upper()}]" for kind in PATTERNS}, "term": "[TERM]", "removed": ""}
-#: Characters on each side of a value in which words may point to it.
-CONTEXT = 80
 WORD = r"[\p{L}][\p{L}\p{N}'_-]{2,}+"
-MIN_CONTEXTS = 3
+#: Texts in which a word is taken to occur regardless of the value, besides those counted.
+SMOOTHING = 2.0
 GENERALISE, REMOVE = 0.8, 0.95
 
 
@@ -106,58 +105,59 @@ def _entity(value: Column, kind: Column) -> Column:
     return F.when(kind == "email", F.lower(value)).when(kind == "ip", value).otherwise(digits(value))
 
 
-def _near_words(found: DataFrame) -> DataFrame:
-    """(place, entity, context, term, start, end) for the words around each value."""
-    at = found.where(F.size("base") > 0).select("place", "text", "base", F.explode("base").alias("s"))
-    left = F.greatest(F.col("s.start") - CONTEXT, F.lit(0)).cast("int")
-    sides = at.select("place", "base", _entity(F.col("s.value"), F.col("s.kind")).alias("entity"), F.explode(F.array(
-        F.struct(left.alias("offset"), F.substring("text", left + 1, F.col("s.start").cast("int") - left).alias("part"),
-                 (left > 0).alias("cut")),
-        F.struct(F.col("s.end").cast("int").alias("offset"),
-                 F.substring("text", F.col("s.end").cast("int") + 1, F.lit(CONTEXT)).alias("part"),
-                 F.lit(False).alias("cut")))).alias("c"))
-    # A word cut by the edge of the context is no word.
-    head = F.when(F.col("c.cut"), F.length(F.regexp_extract("c.part", r"^[^\s]*+", 0))).otherwise(0)
-    whole = sides.select("place", "base", "entity", (F.col("c.offset") + head).alias("offset"),
-                         F.substring("c.part", head + 1, F.lit(CONTEXT)).alias("part"))
-    words = whole.select("*", F.regexp_extract_all("part", F.lit(WORD), F.lit(0)).alias("words")).where(F.size("words") > 0)
-    return words.select("place", "base", "entity", "offset", F.xxhash64("part").alias("context"),
-                        F.explode(_spans(F.col("part"), F.col("words"), WORD)).alias("w")).select(
-        "place", "base", "entity", "context", F.lower("w.value").alias("term"),
-        (F.col("offset") + F.col("w.start")).alias("start"), (F.col("offset") + F.col("w.end")).alias("end")).where(
-        ~F.exists("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))).drop("base")
-
-
-def disclosing_terms(found: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
-    """(place, extra): the spans of words that reveal a value, per document with any.
-
-    A word needs MIN_CONTEXTS different contexts with the value, so copies count once and a
-    chance neighbour is left alone.
+def _terms(free: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(free, F.lit(WORD), F.lit(0)), F.lower))
+
+
+def disclosure(both: Column, with_term: Column, with_entity: Column, texts: int) -> Column:
+    """How much of a value a word gives away, from the numbers of texts that have them."""
+    share = with_entity / F.lit(float(max(texts, 1)))
+    given_term = (both + SMOOTHING * share) / (with_term + SMOOTHING)
+    return F.when(share < 1, F.log(given_term / share) / -F.log(share)).otherwise(0.0)
+
+
+def disclosing_terms(found: DataFrame, generalise: float = GENERALISE) -> DataFrame:
+    """(term, disclosure): the words that reveal a value, each with the most it reveals of any.
+
+    Takes ``text``, ``base`` and ``free``. Texts count once, however many copies there are.
     """
-    near = materialize(_near_words(found), "near-words")
-    entities = near.groupBy("entity").agg(F.count_distinct("place").alias("with_entity"))
-    n = found.select(F.count(F.lit(1)).alias("n")).first()["n"]
-
-    def disclosure(with_term: str) -> Column:
-        information = F.log(F.lit(float(max(n, 1))) / F.col("with_entity"))
-        shared = F.log(F.lit(float(max(n, 1))) * F.col("both") / (F.col(with_term) * F.col("with_entity")))
-        return F.when(information > 0, shared / information).otherwise(0.0)
-
-    # A word is in at least as many documents as stand near values, which rules most words out early.
-    near_values = near.groupBy("term").agg(F.count_distinct("place").alias("near_values"))
-    pairs = materialize(near.groupBy("entity", "term").agg(
-        F.count_distinct("place").alias("both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= MIN_CONTEXTS).join(entities, "entity").join(near_values, "term")
-        .where(disclosure("near_values") >= generalise), "pairs")
-    terms = materialize(pairs.select("term").distinct(), "terms")
-    in_docs = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    known = in_docs.join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    telling = pairs.join(known, "term").select("entity", "term", disclosure("with_term").alias("disclosure")).where(F.col("disclosure") >= generalise)
-    kind = F.when(F.col("disclosure") >= remove, "removed").otherwise("term")
-    rank = F.when(kind == "term", len(PATTERNS)).otherwise(len(PATTERNS) + 1)
-    spans = near.join(telling, ["entity", "term"]).groupBy("place", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-    return materialize(spans.groupBy("place").agg(F.sort_array(F.collect_list(F.struct(
-        "start", rank.alias("rank"), kind.alias("kind"), "end"))).alias("extra")), "extra")
+    found = found.withColumn("content", F.xxhash64("text"))
+    contents = materialize(found.groupBy("content").agg(F.count(F.lit(1)).alias("copies")), "contents")
+    texts = contents.count()
+    entities = F.array_distinct(F.transform("base", lambda s: _entity(s["value"], s["kind"])))
+    valued = materialize(found.where(F.size("base") > 0).select("content", entities.alias("entities"), _terms(F.col("free")).alias("terms"))
+                         .dropDuplicates(["content"]), "valued")
+
+    # Values that occur in the same texts are revealed by the same words, so one stands for all.
+    places = valued.select("content", F.explode("entities").alias("entity"))
+    counts = places.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"), F.bit_xor(F.xxhash64("content")).alias("texts"))
+    chosen = materialize(counts.groupBy("texts", "with_entity").agg(F.min("entity").alias("entity")).drop("texts"), "entities")
+    most = chosen.agg(F.max("with_entity")).first()[0] or 0
+
+    # Only words rare enough to reveal the most frequent value can reveal any.
+    rare = most * (1 + SMOOTHING / max(texts, 1)) * (max(texts, 1) / max(most, 1)) ** (1 - generalise)
+    repeated = contents.where(F.col("copies") > 1)
+    words = found.join(repeated, "content", "left").select(
+        (1 / F.coalesce("copies", F.lit(1))).alias("part"), (F.size("base") > 0).alias("valued"), F.explode(_terms(F.col("free"))).alias("term"))
+    known = materialize(words.groupBy("term").agg(F.round(F.sum("part")).alias("with_term"), F.bool_or("valued").alias("valued"))
+                        .where(F.col("valued") & (F.col("with_term") <= rare)).drop("valued"), "words")
+
+    near = valued.select("content", F.explode("terms").alias("term")).join(known, "term")
+    pairs = near.join(places.join(chosen, "entity"), "content").where(
+        disclosure(F.least("with_term", "with_entity"), F.col("with_term"), F.col("with_entity"), texts) >= generalise)
+    both = pairs.groupBy("entity", "term", "with_term", "with_entity").agg(F.count(F.lit(1)).alias("both"))
+    told = both.select("term", disclosure(F.col("both"), F.col("with_term"), F.col("with_entity"), texts).alias("disclosure"))
+    return materialize(told.where(F.col("disclosure") >= generalise).groupBy("term").agg(F.max("disclosure").alias("disclosure")), "terms")
+
+
+def _term_spans(free: Column, terms: Column) -> Column:
+    """Every occurrence of the ``terms`` (a map from word to disclosure) in a text."""
+    spans = _spans(free, F.regexp_extract_all(free, F.lit(WORD), F.lit(0)), WORD)
+    told = F.filter(F.transform(spans, lambda s: F.struct(s["start"], s["end"], F.try_element_at(terms, F.lower(s["value"])).alias("told"))),
+                    lambda s: s["told"].isNotNull())
+    return F.transform(told, lambda s: F.struct(
+        s["start"].alias("start"), F.when(s["told"] >= REMOVE, len(PATTERNS) + 1).otherwise(len(PATTERNS)).alias("rank"),
+        F.when(s["told"] >= REMOVE, "removed").otherwise("term").alias("kind"), s["end"].alias("end")))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -165,19 +165,37 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Repeated rows get the same spans. A null text has none.
     """
-    place = F.xxhash64("row", "text").alias("place")
-    found = with_values(docs, text).select("*", place)
-    extra = disclosing_terms(found)
+    found = with_values(docs, text).select("*", F.xxhash64("row", "text").alias("place"), blanked(F.col("text"), F.col("base")).alias("free"))
+    terms = disclosing_terms(found)
+    told = materialize(found.select("place", F.explode(_terms(F.col("free"))).alias("term")).join(terms, "term").groupBy("place").agg(
+        F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("told")), "told")
     plain = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"),
                                                    s["kind"].alias("kind"), s["end"].alias("end")))
-    return found.join(extra, "place", "left").select(
-        "row", "text", "base", F.when(F.col("extra").isNull(), plain).otherwise(F.array_sort(F.concat(plain, "extra"))).alias("spans"))
+    return found.join(told, "place", "left").select("row", "text", "base", F.when(F.col("told").isNull(), plain).otherwise(
+        F.array_sort(F.concat(plain, _term_spans(F.col("free"), F.col("told"))))).alias("spans"))
+
+
+def _reached(spans: Column) -> Column:
+    """For each span, where the spans before it end; last, where all end."""
+    return F.concat(F.array(F.lit(0).cast("long")), running(F.transform(spans, lambda s: s["end"]), lambda x, y: F.greatest(x, y)))
+
+
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans; all else stays where it is."""
+    before = _reached(spans)
+
+    def piece(s: Column, i: Column) -> Column:
+        at = F.get(before, i)
+        return F.concat(F.substring(text, (at + 1).cast("int"), (s["start"] - at).cast("int")),
+                        F.repeat(F.lit(" "), (s["end"] - F.greatest(s["start"], at)).cast("int")))
+
+    tail = F.substring(text, (F.element_at(before, -1) + 1).cast("int"), F.length(text))
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(F.transform(spans, piece), ""), tail))
 
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind's label; spans that overlap become one."""
-    reach = running(F.transform(spans, lambda s: s["end"]), lambda x, y: F.greatest(x, y))
-    before = F.concat(F.array(F.lit(0).cast("long")), reach)
+    before = _reached(spans)
     label = F.create_map(*(F.lit(x) for kv in LABELS.items() for x in kv))
 
     def piece(s: Column, i: Column) -> Column:
