@@ -73,7 +73,7 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(text: Column, found: Column, pattern: str) -> Column:
+def _spans(text: Column, found: Column, pattern: str | Column) -> Column:
     """(start, end, value) of each match: the text between matches tells where they are."""
     between = F.split(text, pattern, -1)
     steps = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, gap: (F.length(m) + F.length(gap)).cast("long"))
@@ -150,14 +150,19 @@ def disclosing_terms(found: DataFrame, generalise: float = GENERALISE) -> DataFr
     return materialize(told.where(F.col("disclosure") >= generalise).groupBy("term").agg(F.max("disclosure").alias("disclosure")), "terms")
 
 
-def _term_spans(free: Column, terms: Column) -> Column:
-    """Every occurrence of the ``terms`` (a map from word to disclosure) in a text."""
-    spans = _spans(free, F.regexp_extract_all(free, F.lit(WORD), F.lit(0)), WORD)
-    told = F.filter(F.transform(spans, lambda s: F.struct(s["start"], s["end"], F.try_element_at(terms, F.lower(s["value"])).alias("told"))),
-                    lambda s: s["told"].isNotNull())
-    return F.transform(told, lambda s: F.struct(
-        s["start"].alias("start"), F.when(s["told"] >= REMOVE, len(PATTERNS) + 1).otherwise(len(PATTERNS)).alias("rank"),
-        F.when(s["told"] >= REMOVE, "removed").otherwise("term").alias("kind"), s["end"].alias("end")))
+def _term_spans(free: Column, words: Column) -> Column:
+    """Every occurrence in a text of ``words``, a map from spelling to disclosure."""
+    # A word runs from the first letter of a run of word characters to its end; none needs quoting.
+    edge = r"[\p{L}\p{N}'_-]"
+    pattern = F.concat(F.lit(rf"(?<!{edge})[\p{{N}}'_-]*+(?:"), F.array_join(F.map_keys(words), "|"), F.lit(rf")(?!{edge})"))
+
+    def named(s: Column) -> Column:
+        word = F.regexp_extract(s["value"], r"\p{L}.*", 0)
+        removed = F.try_element_at(words, word) >= REMOVE
+        return F.struct((s["end"] - F.length(word)).alias("start"), F.when(removed, len(PATTERNS) + 1).otherwise(len(PATTERNS)).alias("rank"),
+                        F.when(removed, "removed").otherwise("term").alias("kind"), s["end"].alias("end"))
+
+    return F.transform(_spans(free, F.regexp_extract_all(free, pattern, F.lit(0)), pattern), named)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -167,8 +172,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     found = with_values(docs, text).select("*", F.xxhash64("row", "text").alias("place"), blanked(F.col("text"), F.col("base")).alias("free"))
     terms = disclosing_terms(found)
-    told = materialize(found.select("place", F.explode(_terms(F.col("free"))).alias("term")).join(terms, "term").groupBy("place").agg(
-        F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("told")), "told")
+    words = F.explode(F.array_distinct(F.regexp_extract_all("free", F.lit(WORD), F.lit(0)))).alias("word")
+    told = materialize(found.select("place", words).withColumn("term", F.lower("word")).join(terms, "term").groupBy("place").agg(
+        F.map_from_entries(F.collect_set(F.struct("word", "disclosure"))).alias("told")), "told")
     plain = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"),
                                                    s["kind"].alias("kind"), s["end"].alias("end")))
     return found.join(told, "place", "left").select("row", "text", "base", F.when(F.col("told").isNull(), plain).otherwise(

@@ -72,11 +72,11 @@ def test_words_that_reveal_a_value_are_found(spark):
 
 def test_a_word_that_reveals_one_text_is_masked_wherever_it_stands(spark):
     far = "common words " * 20
-    rows = [f"write to zeb@made-up.org {far} Zebulon {far} Zebulon"] * 3 + [f"{far} met ZEBULON there"]
+    rows = [f"write to zeb@made-up.org {far} Zebulon {far} Zebulon"] * 3 + [f"{far} met ZEBULON there, 9-Zebulon, not Zebulon-like xZebulon"]
     rows += [f"{far} write to nobody there, met number {i}" for i in range(2000)]
     found = {r.doc_id: r for r in personal_data.find_personal_data(table(spark, rows)).select("row.doc_id", "text", "spans").collect()}
     extra = {i: [r.text[s.start:s.end] for s in r.spans if s.kind in ("term", "removed")] for i, r in found.items()}
-    assert all(extra[i] == ["Zebulon", "Zebulon"] for i in range(3)) and extra[3] == ["ZEBULON"]
+    assert all(extra[i] == ["Zebulon", "Zebulon"] for i in range(3)) and extra[3] == ["ZEBULON", "Zebulon"]
     assert not any(extra[i] for i in range(4, len(rows)))
 
 
