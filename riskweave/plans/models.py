@@ -1,8 +1,6 @@
 """Model jobs over the access log of a data folder: preparation, each model, the full run.
 
-The registered jobs train with ``QUERY_PARAMS`` (20 boosting rounds, 30
-forest trees, 50 isolation trees) to keep each job short; the library
-defaults (``pipeline.FitParams``) follow the full training run.
+All jobs train models of full size, with the defaults of ``pipeline.FitParams``.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from riskweave.plans.features import log_events
 from riskweave.session import materialize, state_dir
 from riskweave.sources.tables import read_if_there, read_table
 
-QUERY_PARAMS = PL.FitParams(detector_rounds=20, classifier_trees=30, iso_trees=50)
+QUERY_PARAMS = PL.FitParams()
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

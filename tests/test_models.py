@@ -23,6 +23,14 @@ def test_isolation_and_one_class_flag_about_two_percent(spark, d):
         assert s.filter(F.col(col).isNull()).count() == 0
 
 
+def test_jobs_train_models_of_full_size(monkeypatch):
+    asked = {}
+    monkeypatch.setattr(P.M, "train_detector", lambda train, **params: asked.update(params))
+    P._detector(type("Rows", (), {"filter": lambda self, condition: self})())
+    assert asked["max_iter"] == 200
+    assert (P.QUERY_PARAMS.classifier_trees, P.QUERY_PARAMS.iso_trees) == (60, 100)
+
+
 def test_detector_and_importance(spark, d):
     p = P.detector_probability(spark, d)
     assert p.filter((F.col("p") < 0) | (F.col("p") > 1)).count() == 0
