@@ -1,17 +1,19 @@
 """Put documents into shards of equal count so that linked ones stay together.
 
 Balanced label propagation: documents start in hashed shards. In each turn every group of
-linked documents is drawn to the shard that already holds most of it, less a charge for full
-shards, and moves as far as that shard's quota lets it. Then shards above their quota hand over
-the surplus, unlinked documents first, in an order that keeps groups together. Counts end at
-most one apart, whatever share of the documents is linked.
+linked documents is drawn to the shard that already holds most of it, and moves as far as there
+is room, counting what leaves that shard in the same turn. Turns end when no group moves or they
+stop helping; groups still apart then go together all the same. Last, shards above their quota
+hand over the surplus, unlinked documents first, in an order that keeps groups together. Counts
+end at most one apart, whatever share of the documents is linked.
 
-Only built-in functions; what the driver sees is one number per shard.
+Only built-in functions; what the driver sees is one number per pair of shards.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from riskweave.operators.ordering import global_row_number
 from riskweave.session import materialize
 
-TURNS = 6
+#: Turns go on while each leaves at most this share of the rows that wanted to move before it.
+HELPS = 0.9
 
 
 def _by_shard(values: dict[int, float], shard: Column) -> Column:
@@ -31,26 +34,50 @@ def _sums(df: DataFrame, shard: str, value: Column, shards: int) -> dict[int, fl
     return {j: found.get(j, 0) for j in range(shards)}
 
 
-def propagate(docs: DataFrame, shards: int, turns: int = TURNS) -> DataFrame:
-    """(link, origin, shard): where the members of each link group that began in ``origin`` go."""
+def _granted(flow: dict[tuple[int, int], int], room: dict[int, float]) -> dict[int, float]:
+    """The share of the moves into each shard that fits, counting the granted moves out of it."""
+    wanted = Counter()
+    for (_, to), n in flow.items():
+        wanted[to] += n
+    share = {j: 1.0 for j in room}
+    while True:
+        leaving = Counter()
+        for (start, to), n in flow.items():
+            leaving[start] += n * share[to]
+        new = {j: min(share[j], (room[j] + leaving[j]) / wanted[j]) if wanted[j] else 1.0 for j in room}
+        if all(share[j] - new[j] < 0.001 for j in room):
+            return new
+        share = new
+
+
+def propagate(docs: DataFrame, shards: int) -> DataFrame:
+    """(link, origin, shard, all): where the members of each link group that began in ``origin`` go, and its size."""
     parts = docs.groupBy("link", "origin").agg(F.count(F.lit(1)).alias("n"))
     groups = parts.groupBy("link").agg(F.sum("n").alias("all")).where(F.col("all") > 1)
     state = materialize(parts.join(groups, "link").withColumn("shard", F.col("origin")), "labels")
-    quota = max(docs.count() / shards, 1.0)
-    for turn in range(turns):
-        load = _sums(state, "shard", F.col("n"), shards)
+    sizes = _sums(docs, "origin", F.lit(1), shards)
+    quota = sum(sizes.values()) / shards
+    before, turn = math.inf, 0
+    while True:
+        # Chance settles ties, anew in each turn, so that about as many groups go one way as the other.
         here = state.groupBy("link", "shard").agg(F.sum("n").alias("here"), F.max("all").alias("all"))
-        score = F.col("here") / F.col("all") - _by_shard(load, F.col("shard")) / quota / shards
-        best = here.groupBy("link").agg(F.max(F.struct(score.alias("score"), "shard")).alias("top"))
+        # Groups that take much of a shard keep away from full ones; to small groups that makes no difference.
+        above = _by_shard({j: max(n / quota - 1, 0) for j, n in sizes.items()} if quota else sizes, F.col("shard"))
+        score = F.round(F.col("here") / F.col("all") - above * F.col("all") / max(quota, 1.0), 2)
+        best = here.groupBy("link").agg(F.max(F.struct(score.alias("score"), F.xxhash64("link", "shard", F.lit(turn)).alias("chance"), "shard")).alias("top"))
         moves = materialize(state.join(best.select("link", F.col("top.shard").alias("to")), "link"), "moves")
-        wanted = _sums(moves.where("shard <> to"), "to", F.col("n"), shards)
-        if not sum(wanted.values()):
-            break
-        room = {j: min(1.0, max(quota - load[j], 0) / wanted[j]) if wanted[j] else 1.0 for j in wanted}
+        flow = {(r[0], r[1]): r[2] for r in moves.where("shard <> to").groupBy("shard", "to").agg(F.sum("n")).collect()}
+        apart = sum(flow.values())
+        if apart > HELPS * before or not apart:
+            return moves.select("link", "origin", F.col("to").alias("shard"), "all")
+        share = _granted(flow, {j: max(quota - n, 0) for j, n in sizes.items()})
         chance = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1_000_003)) / 1_000_003
-        goes = chance < _by_shard(room, F.col("to"))
-        state = materialize(moves.withColumn("shard", F.when(goes, F.col("to")).otherwise(F.col("shard"))).drop("to"), "labels")
-    return state.select("link", "origin", "shard")
+        goes = chance < _by_shard(share, F.col("to"))
+        moved = materialize(moves.withColumn("now", F.when(goes, F.col("to")).otherwise(F.col("shard"))), "labels")
+        left, came = (_sums(moved, c, F.col("n"), shards) for c in ("shard", "now"))
+        sizes = {j: n - left[j] + came[j] for j, n in sizes.items()}
+        state = moved.drop("shard", "to").withColumnRenamed("now", "shard")
+        before, turn = apart, turn + 1
 
 
 def _in_parts(docs: DataFrame, shards: int) -> Column:
@@ -67,7 +94,7 @@ def _in_parts(docs: DataFrame, shards: int) -> Column:
     return link
 
 
-def balanced_shards(docs: DataFrame, shards: int, turns: int = TURNS) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Add ``shard`` and ``slot`` (from 0, without gaps) to rows with ``link`` and ``key``.
 
     Rows of equal ``link`` (a long; null links nothing) belong together; ``key`` deals out the first shards and settles ties.
@@ -76,10 +103,12 @@ def balanced_shards(docs: DataFrame, shards: int, turns: int = TURNS) -> DataFra
     docs = materialize(docs.select(F.struct("*").alias("row"), "link", "key",
                                    F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int").alias("origin")), "items")
     docs = docs.withColumn("link", _in_parts(docs, shards))
-    labels = propagate(docs, shards, turns)
+    labels = propagate(docs, shards)
     placed = docs.join(labels, ["link", "origin"], "left").select(
-        "row", "link", "key", F.coalesce("shard", "origin").alias("home"), F.col("shard").isNull().alias("alone"))
-    ranked = global_row_number(placed, [F.col("home"), F.col("alone"), F.col("link"), F.col("key")], "at")
+        "row", "link", "key", F.coalesce("shard", "origin").alias("home"), F.col("shard").isNull().alias("alone"), (-F.coalesce("all", F.lit(1))).alias("order"))
+    # Single documents come last and small groups before them, so that those are handed over first.
+    by = [F.col(c) for c in ("alone", "order", "link", "key")]
+    ranked = global_row_number(placed, [F.col("home"), *by], "at")
 
     size = {j: int(n) for j, n in _sums(ranked, "home", F.lit(1), shards).items()}
     total = sum(size.values())
@@ -92,7 +121,7 @@ def balanced_shards(docs: DataFrame, shards: int, turns: int = TURNS) -> DataFra
     ranked = ranked.withColumn("slot", slot)
     over = F.col("slot") >= _by_shard(quota, F.col("home"))
     stay = ranked.where(~over).select(*kept, F.col("home").alias("shard"), "slot")
-    surplus = global_row_number(ranked.where(over).select("row", "link", "key", "alone"), [F.col("alone"), F.col("link"), F.col("key")], "at")
+    surplus = global_row_number(ranked.where(over).select("row", "link", "key", "alone", "order"), by, "at")
 
     gaps, at = [], 0
     for j in range(shards):

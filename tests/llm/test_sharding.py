@@ -28,6 +28,16 @@ def test_shards_are_even_and_keep_links(spark):
     assert len(spread[2000]) <= 4
 
 
+def test_links_hold_when_every_document_has_a_copy(spark):
+    docs = spark.range(8000).selectExpr("id as doc_id", "id div 2 as link", "id as key")
+    got = sharding.balanced_shards(docs, 20).collect()
+    assert set(Counter(r.shard for r in got).values()) == {400}
+    pairs = {}
+    for r in got:
+        pairs.setdefault(r.link, set()).add(r.shard)
+    assert sum(len(p) > 1 for p in pairs.values()) <= 40
+
+
 def test_fewer_documents_than_shards(spark):
     docs = spark.createDataFrame([(1, 1, 1), (2, 1, 2), (2, 1, 2)], "doc_id long, link long, key long")
     got = sharding.balanced_shards(docs, 8).collect()
