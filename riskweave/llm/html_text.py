@@ -4,8 +4,8 @@ Pages of a host come from one template. Its parts - containers such as a banner
 - occur on the same pages, so their occurrence vectors over the host's pages are equal. Parts
 with equal vectors form a class; a class with a container and enough pages belongs to the
 template, nested in the page frame if it is on some pages only. Text in such a class is wording
-of the site. So are containers that hold mostly links all over the host. What remains are the
-slots that pages fill with their own text; of these the article is kept.
+of the site. So are containers outside the article that hold mostly links all over the host;
+a container is known by its path from the root. What remains are the slots that pages fill with their own text; of these the article is kept.
 
 Vectors are compared by a sum of page hashes, so a host of any size is counted in parallel.
 Copies of a page count once, else their text would look like a template.
@@ -96,11 +96,11 @@ class Page:
             return
         self.end_block()
         if tag in CONTAINERS or tag in ASIDE or named_aside:
-            _, _, aside, inside = self.open[-1]
+            _, path, aside, inside = self.open[-1]
             if tag in ARTICLE and not inside:  # whatever still stands open before it was never closed
                 aside = False
             aside = aside or named_aside or tag in ASIDE or (tag == "header" and not inside)
-            name = ".".join([tag, *names])
+            name = path + "/" + ".".join([tag, *names])
             self.containers[name] += 1
             self.open.append((tag, name, aside, inside or tag in ARTICLE))
 
@@ -120,10 +120,11 @@ def _parsed(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             page = Page(html or "")
             blocks = [(_token(text), _token(name), text) for name, text, _, _ in page.blocks]
             chars, linked = Counter(), Counter()
-            for name, text, links, _ in page.blocks:
-                chars[name] += len(text)
-                linked[name] += links
-            parts = [(_token(n), True, k, 0 if n.split(".")[0] in ARTICLE else chars[n], linked[n]) for n, k in page.containers.items()]
+            for name, text, links, inside in page.blocks:
+                if not inside:
+                    chars[name] += len(text)
+                    linked[name] += links
+            parts = [(_token(n), True, k, chars[n], linked[n]) for n, k in page.containers.items()]
             parts += [(token, False, k, 0, 0) for token, k in Counter(b[0] for b in blocks).items()]
             rows.append(([dict(zip(("token", "container", "text"), b)) for b in blocks],
                          [dict(zip(("token", "container", "times", "chars", "linked"), x)) for x in parts]))

@@ -31,3 +31,12 @@ def test_wording_of_a_site_is_deduced_from_its_pages(spark):
     got = texts(spark, rows)
     assert all(got[i] == f"Story {i}\n" + ("Shared" if i < 8 else f"Own {i}") for i in range(30))
     assert all(got[100 + i] == "The same story" for i in range(30))
+
+
+def test_lists_in_articles_stay_though_menus_look_alike(spark):
+    page = "<ul><li><a href=1>Home</a></ul><article><p>Story {0}</p>{1}</article>"
+    sources = "<ul>" + "".join(f"<li><a href={i}>Source {i} of this story</a>" for i in range(50)) + "</ul>"
+    rows = [(i, f"https://lists.example/{i}", page.format(i, f"<ul><li>Point {i}</ul>" if i else sources), "") for i in range(20)]
+    got = texts(spark, rows)
+    assert all(got[i] == f"Story {i}\nPoint {i}" for i in range(1, 20))
+    assert got[0].startswith("Story 0\nSource 0 of this story") and got[0].endswith("Source 49 of this story")
