@@ -46,6 +46,8 @@ ASIDE_NAMES = set("ad ads advert adverts advertisement advertising banner breadc
                   "cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
                   "notices pagination popup promo promoted promotion related search share sharing sidebar signup social "
                   "sponsor sponsored subscribe toolbar widget".split())
+#: In a class such as no-sidebar or has-footer these say what stands beside the text, not what it is.
+BESIDE = set("no not without with has hide".split())
 
 
 class Page:
@@ -90,8 +92,9 @@ class Page:
             if at:
                 del self.open[at:]
             return
-        names = sorted({w for found in NAMES.findall(attributes) for w in re.findall("[a-z]+", "".join(found).lower())})
-        named_aside = not ASIDE_NAMES.isdisjoint(names) and tag not in ARTICLE and tag != "body"
+        labels = [re.findall("[a-z]+", label) for found in NAMES.findall(attributes) for label in "".join(found).lower().split()]
+        names = sorted({w for words in labels for w in words})
+        named_aside = any(BESIDE.isdisjoint(words) and not ASIDE_NAMES.isdisjoint(words) for words in labels) and tag not in ARTICLE and tag != "body"
         if tag in INLINE and not named_aside:
             return
         self.end_block()

@@ -40,3 +40,8 @@ def test_lists_in_articles_stay_though_menus_look_alike(spark):
     got = texts(spark, rows)
     assert all(got[i] == f"Story {i}\nPoint {i}" for i in range(1, 20))
     assert got[0].startswith("Story 0\nSource 0 of this story") and got[0].endswith("Source 49 of this story")
+
+
+def test_a_class_that_names_what_stands_beside_the_text_keeps_it(spark):
+    rows = [(1, "http://a.example/1", "<div class='page no-sidebar'><p>The text</p></div><div class='left sidebar'>Links</div>", "")]
+    assert texts(spark, rows) == {1: "The text"}
