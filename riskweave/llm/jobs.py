@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import bit_slices, html_text, mixing, near_copies, personal_data, pieces, quality, sharding, token_counts
+from riskweave.llm import (
+    bit_slices, html_text, mixing, near_copies, personal_data, pieces, quality, sharding, token_counts, toxicity, vector_codes,
+    whitening)
 from riskweave.session import materialize
 
 MODEL = "$TOKENIZER_DIR/piece_bpe_32k.model"
@@ -92,3 +96,33 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     mixed = mixing.copies(docs, F.struct("doc_id", F.xxhash64("text").alias("text")))
     return mixed.select("key.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, and what the code loses, also summed over its label."""
+    codes, books = vector_codes.compress(_table(spark, data_dir, "embeddings"))
+    codes = materialize(codes, "codes")
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row each."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "one")
+    return found.select("id", "n", "deviation", "identity_error", each).select(
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+        "one.whitened", "one.explained", "identity_error")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, by a classifier that learned from two thirds of the labels."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs, labels)
+    return toxicity.with_score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.LIMIT).cast("int").alias("predicted"))
