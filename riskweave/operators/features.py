@@ -16,7 +16,8 @@ one group, nor is a day of it:
   row of that second;
 * first use of an address or device is an aggregate per (entity, value) whose
   result rows travel as markers to the second of that first event;
-* whole-history statistics are partial aggregates per entity.
+* whole-history statistics are partial aggregates per entity. On request they hold as of
+  each event instead: then they come from running sums, kept in the same way as the totals.
 """
 
 from __future__ import annotations
@@ -43,6 +44,10 @@ LOG_COLUMNS = ["event_id", "entity_id", "entity_type", "timestamp", "source_ip",
 # What the next event of an entity needs to know of the one before, in order of time.
 LAST_EVENT = ["_us", "event_id", "lat", "lon", "device_fingerprint", "auth_method"]
 
+# Sums from which the mean and spread of session lengths and hours follow at any time. They are
+# whole numbers, so they don't depend on the order of adding.
+MOMENTS = ["_sessions", "_session_sum", "_session_squares", "_hour_sum", "_hour_squares"]
+
 FEATURE_COLUMNS = LOG_COLUMNS + [
     "hour_of_day", "day_of_week", "is_weekend", "is_off_hours", "time_since_last_login",
     "login_count_1h", "login_count_6h", "login_count_24h", "failed_auth_ratio_1h",
@@ -125,6 +130,21 @@ def entity_statistics(events: DataFrame) -> DataFrame:
     )
 
 
+def with_moments(ev: DataFrame) -> DataFrame:
+    """Each event's part in the sums of ``MOMENTS``."""
+    length = F.coalesce(F.col("session_duration").cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    hour = utc_hour(F.col("timestamp")).cast("long")
+    return ev.withColumns(dict(zip(MOMENTS, [
+        F.col("session_duration").isNotNull().cast("long"), length, length * length, hour, hour * hour])))
+
+
+def mean_and_deviation(n: Column, total: Column, squares: Column) -> tuple[Column, Column]:
+    """Mean and sample deviation from a count and sums of whole numbers; null without enough values."""
+    spread = (n * squares - total * total).cast("double") / (n * (n - 1)).cast("double")
+    return (F.when(n > 0, total.cast("double") / n.cast("double")),
+            F.when(n > 1, F.sqrt(F.greatest(spread, F.lit(0.0)))))
+
+
 def _with_halo(df: DataFrame) -> DataFrame:
     """Each row in its own chunk, plus a copy marked as context in the next chunk."""
     halo = F.explode(F.array(
@@ -135,21 +155,21 @@ def _with_halo(df: DataFrame) -> DataFrame:
             .withColumn("_halo", F.col("_h._halo")).drop("_h"))
 
 
-def _timeline(ev: DataFrame, markers: DataFrame, chunk_seconds: int) -> DataFrame:
+def _timeline(ev: DataFrame, markers: DataFrame, chunk_seconds: int, sums: list[str]) -> DataFrame:
     """One row per (entity, second) with what came before that second.
 
     ``_in_<window>`` and ``_failed_in_window`` count the events inside the trailing windows,
     ``_n_before`` and ``_ips_before`` those since the entity's first event, and ``_prev`` is
-    the last event before.
+    the last event before. The event columns ``sums`` are added up since the first event too.
     """
     counted = ev.select("entity_id", "_sec", F.lit(1).alias("_n"), "_fail", F.lit(0).alias("_ip"),
-                        F.struct(*LAST_EVENT).alias("_last"))
+                        F.struct(*LAST_EVENT).alias("_last"), *sums)
     new_ips = (markers.filter(F.col("_mk_ip") == 1)
                .select("entity_id", "_sec", F.lit(0).alias("_n"), F.lit(0).alias("_fail"),
                        F.lit(1).alias("_ip")))
     seconds = (counted.unionByName(new_ips, allowMissingColumns=True).groupBy("entity_id", "_sec")
                .agg(F.sum("_n").alias("_n"), F.sum("_fail").alias("_fail"), F.sum("_ip").alias("_ip"),
-                    F.max("_last").alias("_last"))
+                    F.max("_last").alias("_last"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums))
                .withColumn("_chunk", floor_div(F.col("_sec"), chunk_seconds)))
 
     part = ["entity_id", "_chunk"]
@@ -168,24 +188,27 @@ def _timeline(ev: DataFrame, markers: DataFrame, chunk_seconds: int) -> DataFram
         "_failed_in_window": up_to(F.col("_fail"), 1) - up_to(F.col("_fail"), FAILURE_WINDOW + 1),
         **{"_in_" + name: up_to(F.col("_n"), 1) - up_to(F.col("_n"), w + 1)
            for name, w in ROLLING_WINDOWS.items()},
+        **{"_own" + c: up_to(own * F.col(c), 1) for c in sums},
     }).filter(~F.col("_halo"))
 
     by_chunk = Window.partitionBy("entity_id").orderBy("_chunk")
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (seconds.groupBy(*part).agg(F.sum("_n").alias("_n"), F.sum("_ip").alias("_ip"),
-                                          F.max("_last").alias("_last"))
+                                          F.max("_last").alias("_last"), *(F.sum(c).alias(c) for c in sums))
                .select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset_n"),
                        F.coalesce(F.sum("_ip").over(before), F.lit(0)).alias("_offset_ips"),
-                       F.lag("_last").over(by_chunk).alias("_far")))
+                       F.lag("_last").over(by_chunk).alias("_far"),
+                       *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias("_offset" + c) for c in sums)))
     return local.join(offsets, part).select(
         "entity_id", "_sec", "_failed_in_window", *["_in_" + name for name in ROLLING_WINDOWS],
         (F.col("_offset_n") + F.col("_own_n")).alias("_n_before"),
         (F.col("_offset_ips") + F.col("_own_ips")).alias("_ips_before"),
-        F.coalesce("_near", "_far").alias("_prev"))
+        F.coalesce("_near", "_far").alias("_prev"),
+        *((F.col("_offset" + c) + F.col("_own" + c)).alias("_before" + c) for c in sums))
 
 
 def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
-                   prior: DataFrame | None = None) -> DataFrame:
+                   prior: DataFrame | None = None, causal: bool = False) -> DataFrame:
     """The feature table: one row per event with the 15 log columns and 29 derived ones.
 
     ``events`` must hold each event once and only rows with an entity and a
@@ -198,7 +221,13 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
     only the last chunk of ``prior`` (and its last event) enters the windows:
     the rest contributes through per-entity aggregates (counts, first uses,
     statistics). This keeps incremental scoring proportional to the new rows.
+
+    With ``causal``, an entity's usual session length and hour are those of its events up to
+    and including each event, so later events change no earlier row. It can't be combined
+    with ``prior``.
     """
+    if causal and prior is not None:
+        raise ValueError("statistics as of each event need the whole history in events")
     if chunk_seconds < max(max(ROLLING_WINDOWS.values()), FAILURE_WINDOW):
         raise ValueError("chunk_seconds must cover the longest trailing window")
     ev = with_time_keys(events.select(*LOG_COLUMNS), chunk_seconds).withColumn("_warm", F.lit(False))
@@ -218,6 +247,9 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
         everything = ev.unionByName(warm).unionByName(older.withColumn("_warm", F.lit(True)))
         ev = ev.unionByName(warm)
 
+    sums = MOMENTS if causal else []
+    if causal:
+        ev = with_moments(ev)
     ev = ev.withColumn("_fail", F.coalesce((F.col("action_status") == "failure").cast("int"), F.lit(0)))
     # First use of an address or device: one marker row per (entity, value), sent to the
     # second of that first event, so the flag travels with the shuffle of the events.
@@ -241,9 +273,10 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
         "_rn": F.row_number().over(order),
         "_fails": F.sum("_fail").over(run),
         "_new_ips": F.sum("is_new_ip").over(run),
+        **{c: F.sum(c).over(run) for c in sums},
     })
 
-    timeline = _timeline(ev, markers, chunk_seconds)
+    timeline = _timeline(ev, markers, chunk_seconds, sums)
     timeline = timeline.join(entity_statistics(everything), "entity_id")
     if older is not None:
         prior_counts = (older.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n_older"))
@@ -255,6 +288,11 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
                     .drop("_n_older", "_ips_older"))
 
     feats = local.join(timeline, second).withColumn("_p", F.coalesce("_prev_in_second", "_prev"))
+    if causal:
+        count, *session, hours, squares = (F.col(c) + F.col("_before" + c) for c in MOMENTS)
+        usual_session = mean_and_deviation(count, *session)
+        usual_hour = mean_and_deviation(F.col("_n_before") + F.col("_rn"), hours, squares)
+        feats = feats.withColumns(dict(zip(["_sess_avg", "_sess_std", "_hour_avg", "_hour_std"], usual_session + usual_hour)))
     gap = F.coalesce((F.col("_us") - F.col("_p._us")) / F.lit(1e6), F.lit(0.0))
     dist = haversine_km(F.col("_p.lat"), F.col("_p.lon"), F.col("lat"), F.col("lon"))
     cal = calendar_columns(F.col("timestamp"))

@@ -99,7 +99,7 @@ def test_prior_rows_give_same_features(spark, cut):
 
 
 def test_plan_orders_events_inside_a_second_only(spark):
-    df = P.build_feature_table(spark, sf_dir("sf0.001"))
+    df = P.feature_table(spark, sf_dir("sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.split("\n") if re.search(r"\bWindow \[", line)]
     # Event rows carry the command list; rows per second and per chunk don't.
