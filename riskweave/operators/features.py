@@ -288,6 +288,15 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
                     .drop("_n_older", "_ips_older"))
 
     feats = local.join(timeline, second).withColumn("_p", F.coalesce("_prev_in_second", "_prev"))
+    return derive(feats, causal).filter(~F.col("_warm")).select(*FEATURE_COLUMNS)
+
+
+def derive(feats: DataFrame, causal: bool = False) -> DataFrame:
+    """Add the derived feature columns to events that know what came before them.
+
+    ``feats`` holds the log columns, the event before (``_p``), the counts before the event's
+    second and those inside it; with ``causal`` also the sums of ``MOMENTS``.
+    """
     if causal:
         count, *session, hours, squares = (F.col(c) + F.col("_before" + c) for c in MOMENTS)
         usual_session = mean_and_deviation(count, *session)
@@ -338,8 +347,7 @@ def build_features(events: DataFrame, chunk_seconds: int = DAY_SECONDS,
                and c not in ("unique_ips_24h", "fingerprint_changed", "auth_method_changed",
                              "command_diversity", "num_commands", "total_historical_events",
                              "is_cold_start")]
-    out = out.withColumns({c: finite_or_zero(F.col(c)) for c in doubles})
-    return out.filter(~F.col("_warm")).select(*FEATURE_COLUMNS)
+    return out.withColumns({c: finite_or_zero(F.col(c)) for c in doubles})
 
 
 def model_vector(features: DataFrame) -> Column:

@@ -24,6 +24,7 @@ from riskweave.session import materialize, state_dir
 from riskweave.sources.tables import read_if_there, read_table
 
 QUERY_PARAMS = PL.FitParams()
+LIVE_PARAMS = PL.FitParams(use_sequences=False)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,18 +211,34 @@ def score_live_rows(models: PL.DetectionModels, log: DataFrame, live_seen: DataF
         "attack_confidence", severity(F.col("risk_score")).alias("severity"), "explanation")
 
 
-def fitted_models(spark: SparkSession, data_dir: str, models_path: str | None = None):
+def fitted_models(spark: SparkSession, data_dir: str, models_path: str | None = None, params: PL.FitParams = QUERY_PARAMS,
+                  causal: bool = False) -> PL.DetectionModels:
     """The saved models of ``models_path``; they are fitted on the log and saved if none are there.
 
-    Without a path, each data folder has its own place under the checkpoint folder.
+    Without a path, models are kept under the checkpoint folder by the events they learn from,
+    so a changed log gets new ones. ``causal`` takes features with statistics as of each event.
     """
-    path = models_path or state_dir(spark, f"models-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+    log = log_events(spark, data_dir)
+    path = models_path or state_dir(spark, f"models-{training_fingerprint(log, params, causal)}")
     if read_if_there(spark, f"{path}/meta") is None:
-        feats = materialize(FE.build_features(log_events(spark, data_dir)))
-        PL.save(PL.fit(PL.prepare(feats, QUERY_PARAMS), QUERY_PARAMS), path)
+        feats = materialize(FE.build_features(log, causal=causal))
+        PL.save(PL.fit(PL.prepare(feats, params, sequences=params.use_sequences), params), path)
     return PL.load(path)
 
 
+def training_fingerprint(log: DataFrame, params: PL.FitParams, causal: bool = False) -> str:
+    """A name for what models learn from: the events, whatever their order, and the parameters."""
+    row = F.xxhash64(*(F.col(c) for c in FE.LOG_COLUMNS))
+    half = lambda shift: F.sum(F.pmod(F.shiftright(row, shift), F.lit(1 << 32)))
+    seen = log.agg(F.count(F.lit(1)), F.bit_xor(row), half(0), half(32)).first()
+    return hashlib.sha256(f"{tuple(seen)} {params} {causal}".encode()).hexdigest()[:16]
+
+
+def live_models(spark: SparkSession, data_dir: str) -> PL.DetectionModels:
+    """Models for streams: they know events by statistics up to then, and take them one by one."""
+    return fitted_models(spark, data_dir, params=LIVE_PARAMS, causal=True)
+
+
 def score_new_events(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
     """Score live events with the saved models and features over each entity's history.
 

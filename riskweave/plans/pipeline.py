@@ -134,7 +134,7 @@ def alerts(features: DataFrame, scored: DataFrame) -> DataFrame:
 # ---- persistence ----------------------------------------------------------------------------
 
 def save(models: DetectionModels, path: str) -> None:
-    """Write every fitted part under ``path`` with Spark's own writers."""
+    """Write every fitted part under ``path`` with Spark's own writers; ``meta`` comes last and marks them complete."""
     spark = SparkSession.getActiveSession()
     models.detector.write().overwrite().save(f"{path}/detector")
     if models.classifier is not None:
@@ -145,6 +145,9 @@ def save(models: DetectionModels, path: str) -> None:
                 for i, t in enumerate(models.iso.trees)]
     spark.createDataFrame(iso_rows, "tree int, nodes array<array<double>>") \
         .write.mode("overwrite").parquet(f"{path}/isolation_trees")
+    if models.seq is not None:
+        models.seq.model.write().overwrite().save(f"{path}/pca")
+        models.seq.mean.write.mode("overwrite").parquet(f"{path}/seq_mean")
     meta = {"iso_psi": models.iso.psi, "iso_offset": models.iso.offset,
             "ocs_mu": models.ocs.mu.tolist(), "ocs_offset": models.ocs.offset,
             "ocs_seed": models.ocs.seed, "ocs_d": models.ocs.d, "ocs_gamma": models.ocs.gamma,
@@ -152,9 +155,6 @@ def save(models: DetectionModels, path: str) -> None:
             "err_divisor": models.err_divisor, "has_seq": models.seq is not None}
     spark.createDataFrame([(json.dumps(meta),)], "meta string") \
         .write.mode("overwrite").parquet(f"{path}/meta")
-    if models.seq is not None:
-        models.seq.model.write().overwrite().save(f"{path}/pca")
-        models.seq.mean.write.mode("overwrite").parquet(f"{path}/seq_mean")
 
 
 def load(path: str) -> DetectionModels:

@@ -93,6 +93,9 @@ LIVE_EVENTS = StructType([
     StructField("device_fingerprint", StringType()),
 ])
 
+# A labelled replay of live events.
+REPLAY_EVENTS = StructType([*LIVE_EVENTS.fields, StructField("label", StringType())])
+
 LOG_LINES = StructType([
     StructField("line_id", LongType()),
     StructField("file_name", StringType()),
@@ -113,6 +116,7 @@ TABLES = {
     "access_log": ACCESS_LOG,
     "alerts": ALERTS,
     "live_events": LIVE_EVENTS,
+    "replay_events": REPLAY_EVENTS,
     "log_lines": LOG_LINES,
     "entity_registry": ENTITY_REGISTRY,
 }

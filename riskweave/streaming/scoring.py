@@ -1,39 +1,67 @@
-"""Continuous scoring of live events with per-batch alert output."""
+"""Continuous scoring: every event of a stream is scored once, from what is remembered of its entity."""
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.streaming.live import (fold_new_events, live_as_log, newest_batch_rows,
-                                      read_live_stream, stored_events)
-
-
-def scoring_batch(spark: SparkSession, models, log: DataFrame, store_folder: str, out_folder: str):
-    """foreachBatch body: store the batch's new events and write their scored alerts."""
-    from riskweave.plans.models import score_live_rows
-
-    def body(batch: DataFrame, batch_id: int):
-        new = live_as_log(fold_new_events(spark, batch, store_folder, batch_id))
-        store = live_as_log(stored_events(spark, store_folder, batch_id))
-        alerts = score_live_rows(models, log, store, new)
-        alerts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(os.path.join(out_folder, f"b={batch_id}"))
-    return body
-
-
-def run_scoring_stream(spark: SparkSession, data_dir: str, source_folder: str, base: str,
-                       models_path: str | None = None) -> DataFrame:
-    """Fit (or load) the models, score the live stream to its end, return the alerts."""
-    from riskweave.plans.features import log_events
-    from riskweave.plans.models import fitted_models
-    models = fitted_models(spark, data_dir, models_path)
-    log = log_events(spark, data_dir)
-    q = (read_live_stream(spark, source_folder).writeStream
-         .option("checkpointLocation", f"{base}/checkpoint")
-         .foreachBatch(scoring_batch(spark, models, log, f"{base}/store", f"{base}/alerts"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return newest_batch_rows(f"{base}/alerts", spark, ["event_id"])
+from riskweave.functions import severity
+from riskweave.operators import features as FE
+from riskweave.plans import pipeline as PL
+from riskweave.streaming.live import BATCH_BYTES, live_as_log, read_live_stream, usable
+from riskweave.streaming.memory import PROVIDER, with_memory
+
+#: How long after its first delivery an event may be delivered again without being scored again.
+REPEATS = "7 days"
+
+SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": PROVIDER,
+    # Memories expire by the clock, for which Spark would go on with empty batches for ever.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def scored(models: PL.DetectionModels, features: DataFrame, explain: bool = True) -> DataFrame:
+    """Risk, flag, attack type and severity of the events of a feature table."""
+    found = PL.score(models, FE.model_matrix(features), explain=explain)
+    columns = ["risk_score", "is_anomaly", "predicted_attack_type", "attack_confidence", severity(F.col("risk_score")).alias("severity")]
+    return found.select("event_id", "entity_id", *columns, *(["explanation"] if explain else [])) \
+        .join(features.select("event_id", "timestamp"), "event_id")
+
+
+def run_scoring_stream(spark: SparkSession, models: PL.DetectionModels, log: DataFrame, source_folder: str, base: str,
+                       batch_bytes: int = BATCH_BYTES, explain: bool = True) -> DataFrame:
+    """Score what has come into ``source_folder`` since the last run, and return all alerts so far.
+
+    ``log`` is the labelled history: each entity's memory starts from it when the stream first
+    runs, and no later batch reads it again. Features, memory and alerts stand under ``base``. A
+    batch that is repeated after a stop overwrites its own alerts.
+    """
+    events = usable(read_live_stream(spark, source_folder, batch_bytes)) \
+        .withWatermark("received_at", REPEATS).dropDuplicatesWithinWatermark(["event_id"])
+
+    def sink(batch: DataFrame, number: int) -> None:
+        features = f"{base}/features/batch={number}"
+        batch.write.mode("overwrite").parquet(features)
+        scored(models, spark.read.parquet(features), explain).write.mode("overwrite").parquet(f"{base}/alerts/batch={number}")
+
+    with _settings(spark, SETTINGS):
+        query = (with_memory(live_as_log(events), log).writeStream.option("checkpointLocation", f"{base}/checkpoint")
+                 .foreachBatch(sink).trigger(availableNow=True).start())
+        query.awaitTermination()
+    return spark.read.parquet(f"{base}/alerts").drop("batch")
