@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions import MODEL_FEATURES
+from riskweave.operators.neighbours import nearest_neighbours
 from riskweave.operators.scoring import kth_smallest
 from riskweave.session import materialize
 
@@ -72,99 +73,13 @@ def encode_labels(labels: DataFrame, col: str = "label") -> DataFrame:
     return distinct.select("label", (F.row_number().over(w) - 1).cast("int").alias("index"))
 
 
-def _dot(x, u):
-    return F.aggregate(F.zip_with(x, u, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-
-
-def _sqdist(x, y):
-    return F.aggregate(F.zip_with(x, y, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                       lambda s, v: s + v)
-
-
 def _unit01(*cols):
     """A deterministic uniform number in [0, 1) from a hash of the given columns."""
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 31)) / F.lit(float(1 << 31))
 
 
-def _ranked(cand: DataFrame) -> DataFrame:
-    """Candidates of each query in (distance, key) order with running copy counts."""
-    w = Window.partitionBy("cls", "vid").orderBy("_dist", "ovid")
-    cand = cand.withColumn("_cum", F.sum("od").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return cand.withColumn("_prev", F.col("_cum") - F.col("od"))
-
-
-def _candidates(queries: DataFrame, points: DataFrame, width: dict) -> DataFrame:
-    """Pairs of a query and the other vectors whose projection bucket the query asks for.
-
-    ``queries`` carry ``_lo``/``_hi``, the projection range to search; points sit
-    in the bucket of width ``width[cls]`` holding their projection.
-    """
-    spark = queries.sparkSession
-    wdf = F.broadcast(spark.createDataFrame([(c, float(v)) for c, v in width.items()],
-                                            "cls string, _w double"))
-    q = (queries.join(wdf, "cls")
-         .withColumn("_b", F.explode(F.sequence(F.floor(F.col("_lo") / F.col("_w")).cast("long"),
-                                                F.floor(F.col("_hi") / F.col("_w")).cast("long")))))
-    pts = (points.join(wdf, "cls")
-           .select("cls", F.floor(F.col("p") / F.col("_w")).cast("long").alias("_b"),
-                   F.col("vid").alias("ovid"), F.col("x").alias("ox"), F.col("d").alias("od"),
-                   F.col("p").alias("op")))
-    return (q.join(pts, ["cls", "_b"])
-            .filter((F.col("ovid") != F.col("vid")) & (F.col("op") >= F.col("_lo"))
-                    & (F.col("op") <= F.col("_hi")))
-            .withColumn("_dist", F.sqrt(_sqdist(F.col("x"), F.col("ox")))))
-
-
-def nearest_neighbours(vectors: DataFrame, k: dict, width0: dict) -> DataFrame:
-    """Exact k nearest other vectors per distinct vector of a class, with multiplicities.
-
-    ``vectors`` holds (cls, x, d, vid, p): a distinct vector, its number of
-    copies, a key and its projection on a unit vector. A projection never
-    exceeds the true distance, so two passes are exact: the vectors in the
-    neighbouring projection buckets give each query an upper bound r on its
-    k-th distance, and the second pass compares the query with every vector
-    whose projection lies within r of its own. Copies of a vector are its
-    nearest neighbours (distance 0) and are used first.
-    Returns (cls, vid, nb: array<struct<x, w>>) where the weights sum to k.
-    """
-    spark = vectors.sparkSession
-    kdf = F.broadcast(spark.createDataFrame([(c, int(v)) for c, v in k.items()], "cls string, _k int"))
-    v = (vectors.join(kdf, "cls")
-         .withColumn("_need", F.col("_k") - F.least(F.col("d") - 1, F.col("_k"))))
-    done = (v.filter(F.col("_need") <= 0)
-            .select("cls", "vid", F.array(F.struct(F.col("x").alias("x"),
-                                                   F.col("_k").cast("int").alias("w"))).alias("nb")))
-    todo = v.filter(F.col("_need") > 0)
-    wdf = F.broadcast(spark.createDataFrame([(c, float(x)) for c, x in width0.items()],
-                                            "cls string, _w0 double"))
-    near = (todo.join(wdf, "cls")
-            .withColumn("_lo", F.col("p") - F.col("_w0")).withColumn("_hi", F.col("p") + F.col("_w0"))
-            .drop("_w0"))
-    first = _ranked(_candidates(near, vectors, width0))
-    bound = (first.filter((F.col("_prev") < F.col("_need")) & (F.col("_cum") >= F.col("_need")))
-             .select("cls", "vid", F.col("_dist").alias("_r")))
-    span = vectors.groupBy("cls").agg((F.max("p") - F.min("p")).alias("_span"))
-    search = (todo.join(bound, ["cls", "vid"], "left").join(F.broadcast(span), "cls")
-              .withColumn("_r", F.coalesce(F.col("_r"), F.col("_span")))
-              .withColumn("_lo", F.col("p") - F.col("_r")).withColumn("_hi", F.col("p") + F.col("_r")))
-    second = _ranked(_candidates(search, vectors, width0))
-    used = second.filter(F.col("_prev") < F.col("_need"))
-    per = used.groupBy("cls", "vid", "x", "d").agg(
-        F.collect_list(F.struct(F.col("_dist").alias("dist"), F.col("ovid").alias("k"),
-                                F.col("ox").alias("x"),
-                                F.least(F.col("od"), F.col("_need") - F.col("_prev")).alias("w")))
-        .alias("_others"))
-    own = F.when(F.col("d") > 1, F.array(F.struct(F.col("x").alias("x"),
-                                                   (F.col("d") - 1).cast("int").alias("w")))) \
-        .otherwise(F.array().cast("array<struct<x:array<double>,w:int>>"))
-    others = F.transform(F.array_sort("_others"),
-                         lambda s: F.struct(s["x"].alias("x"), s["w"].cast("int").alias("w")))
-    found = per.select("cls", "vid", F.concat(own, others).alias("nb"))
-    return done.unionByName(found)
-
-
 def smote(rows: DataFrame, k: int = 5, seed: int = 42, label: str = "y_multi",
-          features: str = "features", bucket_points: int = 8) -> DataFrame:
+          features: str = "features") -> DataFrame:
     """Grow every class to the size of the largest by interpolating towards neighbours.
 
     A new row lies on the segment between an original vector of its class and
@@ -180,26 +95,9 @@ def smote(rows: DataFrame, k: int = 5, seed: int = 42, label: str = "y_multi",
         return spark.createDataFrame([], f"{label} string, {features} array<double>, synthetic boolean")
     top = max(sizes.values())
     kk = {c: max(min(k, n - 1), 0) for c, n in sizes.items()}
-    # Projection direction per class: the per-position spread, normalised to unit length.
-    spread = base.groupBy("cls").agg(
-        F.array(*[F.coalesce(F.stddev_pop(F.col("x")[j]), F.lit(0.0)) for j in range(WIDTH)]).alias("s"))
-    norm = F.sqrt(F.aggregate(F.col("s"), F.lit(0.0), lambda a, v: a + v * v))
-    unit = spread.select("cls", F.when(norm > 0, F.transform("s", lambda v: v / norm))
-                         .otherwise(F.array(*([F.lit(1.0)] + [F.lit(0.0)] * (WIDTH - 1)))).alias("u"),
-                         norm.alias("_norm"))
-    vecs = (base.groupBy("cls", "x").agg(F.count(F.lit(1)).alias("d"), F.min("event_id").alias("vid"))
-            .join(F.broadcast(unit), "cls")
-            .withColumn("p", _dot(F.col("x"), F.col("u"))).drop("u"))
-    vecs = materialize(vecs, "smote-vectors")
-    # Start with buckets that hold about ``bucket_points`` vectors where the class is dense.
-    spread = {r["cls"]: (r["q"], r["n"]) for r in
-              vecs.groupBy("cls").agg(F.percentile_approx("p", [0.1, 0.9], 1000).alias("q"),
-                                      F.count(F.lit(1)).alias("n")).collect()}
-    width0 = {c: max((q[1] - q[0]) * bucket_points / max(0.8 * n, 1.0), 1e-9)
-              for c, (q, n) in spread.items()}
-    need = {c: kk[c] for c in sizes if kk[c] > 0}
-    nbs = nearest_neighbours(vecs.filter(F.col("cls").isin(list(need))), need, width0) \
-        if need else None
+    vecs = materialize(base.groupBy("cls", "x").agg(F.count(F.lit(1)).alias("d"), F.min("event_id").alias("vid")), "smote-vectors")
+    need = {c: n for c, n in kk.items() if n > 0}
+    nbs = nearest_neighbours(vecs.filter(F.col("cls").isin(list(need))), need) if need else None
 
     # How many new rows each original spawns.
     extra = {}
