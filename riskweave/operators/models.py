@@ -273,57 +273,95 @@ def map_vectors(df: DataFrame, features: str, out: str, fn) -> DataFrame:
 
 # ---- one-class boundary --------------------------------------------------------------------
 
-class KernelMeanOneClass:
-    """One-class boundary from the mean embedding of normal rows in random Fourier features.
-
-    z(x) = sqrt(2 / D) cos(W x + b) approximates an RBF kernel (Rahimi and Recht,
-    2007) with gamma = 1 / width on standardised inputs. The score is the
-    similarity of z(x) to the mean embedding of the training rows, shifted by
-    its ``nu`` quantile over those rows, so about ``nu`` of them fall outside
-    (negative). One aggregate fits it.
+class OneClassBoundary:
+    """One-class boundary: a plane in random Fourier features that keeps normal rows on its far side.
+
+    z(x) = sqrt(2 / D) cos(W x + b) approximates an RBF kernel (Rahimi and Recht, 2007) with
+    gamma = 1 / width on standardised inputs. The plane (w, rho) minimises
+    |w|^2 / 2 - rho + mean(max(0, rho - w z)) / nu (Schoelkopf et al., 2001), with the corner of
+    the loss rounded off. Every step is one pass over the rows that adds up value, slope and
+    curvature; a step that makes things worse is taken back and shortened.
     """
 
-    def __init__(self, n_components: int = 128, nu: float = 0.02, gamma: float | None = None,
-                 seed: int = 42):
+    STEPS = 25
+    #: The corner of the loss is rounded off over this share of the mean similarity.
+    ROUNDED = 0.1
+
+    def __init__(self, n_components: int = 256, nu: float = 0.02, gamma: float | None = None, seed: int = 42):
         self.d, self.nu, self.seed = n_components, nu, seed
         self.gamma = gamma if gamma is not None else 1.0 / WIDTH
         rng = np.random.default_rng(seed)
-        self.w = rng.normal(0.0, math.sqrt(2 * self.gamma), size=(WIDTH, n_components))
-        self.b = rng.uniform(0, 2 * math.pi, size=n_components)
-        self.mu = np.zeros(n_components)
-        self.offset = 0.0
-
-    def _z(self, x):
-        return math.sqrt(2.0 / self.d) * np.cos(x @ self.w + self.b)
-
-    def fit(self, train: DataFrame, features: str = "scaled") -> "KernelMeanOneClass":
-        d, w, b = self.d, self.w, self.b
-
-        def part_sums(batches):
-            tot, n = np.zeros(d), 0
-            for pdf in batches:
-                if len(pdf):
-                    x = np.array(pdf[features].tolist(), dtype=float)
-                    tot += (math.sqrt(2.0 / d) * np.cos(x @ w + b)).sum(axis=0)
-                    n += len(pdf)
-            yield pd.DataFrame({"n": [n], "s": [tot.tolist()]})
-
-        parts = train.select(features).mapInPandas(part_sums, "n long, s array<double>") \
-            .agg(F.sum("n").alias("n"),
-                 F.array(*[F.sum(F.col("s")[i]) for i in range(d)]).alias("s")).first()
-        self.mu = np.array(parts["s"], dtype=float) / max(parts["n"] or 1, 1)
-        raw = self.raw_scores(train, features)
-        self.offset = float(raw.agg(F.percentile_approx("s", self.nu, 10_000)).first()[0])
+        self.directions = rng.normal(0.0, math.sqrt(2 * self.gamma), size=(WIDTH, n_components))
+        self.phases = rng.uniform(0, 2 * math.pi, size=n_components)
+        self.w = np.zeros(n_components)
+        self.offset, self.scale = 0.0, 1.0
+
+    def _z(self, x: np.ndarray) -> np.ndarray:
+        return math.sqrt(2.0 / self.d) * np.cos(x @ self.directions + self.phases)
+
+    def fit(self, train: DataFrame, features: str = "scaled") -> "OneClassBoundary":
+        rows = materialize(train.select(F.col(features).alias("x")), "one-class")
+        total = array_total(rows, "x", lambda x: np.append(self._z(x).sum(axis=0), len(x)))
+        if total is None:
+            return self
+        mean, n, d = total[:-1] / total[-1], total[-1], self.d
+        corner = self.ROUNDED * float(mean @ mean)
+        flat = np.diag(np.append(np.ones(d), 0.0))
+
+        def measured(plane: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            def part(x: np.ndarray) -> np.ndarray:
+                a = np.hstack([-self._z(x), np.ones((len(x), 1))])
+                t = a @ plane
+                slope = np.clip(t / corner, 0, 1)
+                bent = a[(t > 0) & (t < corner)]
+                loss = np.where(t < corner, np.maximum(t, 0) ** 2 / (2 * corner), t - corner / 2).sum()
+                return np.concatenate([[loss], slope @ a, (bent.T @ bent / corner).ravel()])
+
+            found = array_total(rows, "x", part) / (self.nu * n)
+            value = plane[:-1] @ plane[:-1] / 2 - plane[-1] + found[0]
+            return value, np.append(plane[:-1], -1.0) + found[1:d + 2], flat + found[d + 2:].reshape(d + 1, d + 1)
+
+        plane, damping = np.append(mean, mean @ mean), 1e-3
+        best = measured(plane)
+        for _ in range(self.STEPS):
+            step = np.linalg.solve(best[2] + damping * np.eye(d + 1), -best[1])
+            tried = measured(plane + step)
+            if tried[0] >= best[0]:
+                damping *= 10
+                continue
+            done = best[0] - tried[0] < 1e-6 * abs(best[0])
+            plane, best, damping = plane + step, tried, damping / 5
+            if done:
+                break
+        self.w = plane[:-1]
+        # At the minimum rho is at least |w|^2, so the scale is positive.
+        self.scale = max(float(plane[-1]), float(self.w @ self.w))
+        self.offset = float(self.raw_scores(rows, "x").agg(F.percentile_approx("s", self.nu, 10_000)).first()[0])
         return self
 
     def raw_scores(self, df: DataFrame, features: str = "scaled") -> DataFrame:
-        mu, z = self.mu, self._z
-        return map_vectors(df, features, "s", lambda x: z(x) @ mu)
+        w, z = self.w, self._z
+        return map_vectors(df, features, "s", lambda x: z(x) @ w)
 
     def decision(self, df: DataFrame, features: str = "scaled", out: str = "ocs_score") -> DataFrame:
         """Below 0 outside the boundary, and about -1 for a row like none of the training rows."""
-        scale = max(self.offset, 1e-9)
-        return self.raw_scores(df, features).withColumn(out, (F.col("s") - F.lit(self.offset)) / F.lit(scale)).drop("s")
+        return self.raw_scores(df, features).withColumn(out, (F.col("s") - F.lit(self.offset)) / F.lit(self.scale)).drop("s")
+
+
+def array_total(df: DataFrame, vectors: str, of_batch) -> np.ndarray | None:
+    """The sum over all rows of the flat array that ``of_batch`` gives for a matrix of vectors; None without rows."""
+    def totals(batches):
+        total = None
+        for pdf in batches:
+            if len(pdf):
+                part = of_batch(np.array(pdf[vectors].tolist(), dtype=float))
+                total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"at": np.arange(len(total)), "total": total})
+
+    sums = df.select(vectors).mapInPandas(totals, "at long, total double").groupBy("at").agg(F.sum("total"))
+    found = sorted(sums.collect())  # as many numbers as the array has
+    return np.array([value for _, value in found]) if found else None
 
 
 def baseline_columns(iso: str = "iso_score", ocs: str = "ocs_score", cut: float = -0.5):

@@ -75,11 +75,16 @@ def normalize_error(errors: DataFrame, fit_rows: str = "is_fit_row", p: float =
     return thr, divisor, out
 
 
-def risk_columns(p_col, err_col=None):
-    """(risk_score rounded half up to 1 dp, is_anomaly decided on the unrounded risk)."""
+def unrounded_risk(p_col, err_col=None):
+    """Risk from 0 to 100: the attack probability, weighed with the normalised error where there is one."""
     raw = F.lit(100.0) * (F.lit(DETECTOR_WEIGHT) * p_col + F.lit(ERROR_WEIGHT) * err_col) \
         if err_col is not None else F.lit(100.0) * p_col
-    raw = F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0))
+    return F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0))
+
+
+def risk_columns(p_col, err_col=None):
+    """(risk_score rounded half up to 1 dp, is_anomaly decided on the unrounded risk)."""
+    raw = unrounded_risk(p_col, err_col)
     return round_half_up(raw, 1), raw > F.lit(FLAG_ABOVE)
 
 

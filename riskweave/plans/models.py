@@ -6,6 +6,7 @@ All jobs train models of full size, with the defaults of ``pipeline.FitParams``.
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from riskweave.operators import analyst as A
 from riskweave.operators import evaluation as V
 from riskweave.operators import features as FE
 from riskweave.operators import models as M
+from riskweave.operators import scoring as S
 from riskweave.operators import training as T
 from riskweave.operators import treeshap as TS
 from riskweave.plans import pipeline as PL
@@ -75,7 +77,7 @@ def isolation_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_class_score(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = _prepared(spark, data_dir)
     normal, stats = _normal_scaled(prep)
-    ocs = M.KernelMeanOneClass().fit(normal)
+    ocs = M.OneClassBoundary().fit(normal)
     return ocs.decision(T.apply_standardizer(prep, stats)).select("event_id", "split", "ocs_score")
 
 
@@ -83,7 +85,7 @@ def baseline_score(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = _prepared(spark, data_dir)
     normal, stats = _normal_scaled(prep)
     iso = M.IsolationForest(n_trees=QUERY_PARAMS.iso_trees).fit(normal)
-    ocs = M.KernelMeanOneClass().fit(normal)
+    ocs = M.OneClassBoundary().fit(normal)
     scaled = T.apply_standardizer(prep, stats)
     both = ocs.decision(iso.decision(scaled))
     s, flag = M.baseline_columns()
@@ -157,6 +159,67 @@ def train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/alerts")
 
 
+def _half_up(value: float) -> float:
+    return math.floor(value * 10_000 + 0.5) / 10_000
+
+
+def training_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on the training events, score the hold-out, and store how good the scores are.
+
+    The areas under the curves come from the unrounded risk; alerts keep one decimal only.
+    Besides the metrics, the per-class report and confusion of flagged events and the
+    detector's feature importances are written.
+    """
+    out = out_dir or state_dir(spark, f"metrics-{uuid.uuid4().hex}")
+    prep = PL.prepare(materialize(_features(spark, data_dir)), QUERY_PARAMS)
+    models = PL.fit(prep, QUERY_PARAMS)
+    found = PL.score(models, prep.where("split = 'test'"), explain=False)
+    scored = materialize(found.select(
+        F.col("event_id").alias("id"), (F.col("y_binary") == 1).alias("y"), F.col("is_anomaly").alias("pred"), "is_anomaly",
+        F.col("risk").alias("risk_score"), (F.col("risk") / 100).alias("score"), F.col("y_multi").alias("true_label"),
+        "predicted_attack_type"), "hold-out")
+    roc, pr = V.curve_areas(scored)
+    counts = materialize(V.binary_confusion(scored), "confusion")
+    tn, fp, fn, tp = counts.first()
+    budget = V.precision_at_budget(scored).first()
+    measured = {
+        "test_events": tn + fp + fn + tp, "test_attacks": fn + tp, "tn": tn, "fp": fp, "fn": fn, "tp": tp,
+        **V.metrics_from_counts(counts).first().asDict(), "auc_roc": _half_up(roc), "pr_auc": _half_up(pr),
+        "precision_at_top_1_percent": _half_up(budget["precision_at_k"]) if budget else 0.0}
+    metrics = spark.createDataFrame([tuple(measured.values())], list(measured))
+    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    V.class_report(V.class_pairs(scored)).write.mode("overwrite").parquet(f"{out}/class_report")
+    V.class_confusion(scored).write.mode("overwrite").parquet(f"{out}/class_confusion")
+    M.feature_importance(models.detector).write.mode("overwrite").parquet(f"{out}/importance")
+    return spark.read.parquet(f"{out}/metrics")
+
+
+def periodic_retraining(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        rounds: int = QUERY_PARAMS.detector_rounds) -> DataFrame:
+    """Train a detector before each week on all earlier events, keep it, and measure it on that week.
+
+    Features hold as of each event, so nothing of a week or later reaches the week's model.
+    """
+    out = out_dir or state_dir(spark, f"weekly-{uuid.uuid4().hex}")
+    feats = materialize(FE.build_features(log_events(spark, data_dir), causal=True), "causal-features")
+    week = FE.floor_div(FE.floor_div(F.unix_micros("timestamp"), 86_400_000_000) + 3, 7) * 7 - 3  # days since 1970, a Thursday
+    rows = materialize(FE.model_matrix(feats).join(feats.select("event_id", week.alias("week")), "event_id"), "weekly-matrix")
+    sizes = sorted(rows.groupBy("week").agg(F.count(F.lit(1)).alias("events"), F.sum("y_binary").alias("attacks")).collect())
+    found, seen, attacks_seen = [], 0, 0
+    for start, events, attacks in sizes:  # one row per week
+        if 0 < attacks_seen < seen:
+            detector = M.train_detector(rows.where(F.col("week") < start), max_iter=rounds)
+            detector.write().overwrite().save(f"{out}/week={start}")
+            risk = S.unrounded_risk(F.col("p"))
+            scored = M.detector_probability(detector, rows.where(F.col("week") == start)).select(
+                (F.col("y_binary") == 1).alias("y"), (risk / 100).alias("score"))
+            roc, pr = V.curve_areas(scored) if 0 < attacks < events else (0.0, 0.0)
+            found.append((start * 86_400, seen, events, attacks, _half_up(roc), _half_up(pr)))
+        seen, attacks_seen = seen + events, attacks_seen + attacks
+    measured = spark.createDataFrame(found, "at long, train_events long, test_events long, test_attacks long, auc_roc double, pr_auc double")
+    return measured.select(F.timestamp_seconds("at").alias("week_start"), *measured.columns[1:])
+
+
 def model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, load back and score the hold-out both ways; scores must agree."""
     path = state_dir(spark, f"models-{uuid.uuid4().hex}")

@@ -46,7 +46,7 @@ class FitParams:
 class DetectionModels:
     scaler: DataFrame
     iso: M.IsolationForest
-    ocs: M.KernelMeanOneClass
+    ocs: M.OneClassBoundary
     detector: object
     labels: list[str]
     classifier: object | None
@@ -73,7 +73,7 @@ def fit(prepared: DataFrame, params: FitParams = FitParams()) -> DetectionModels
     scaler = materialize(T.fit_standardizer(normal))
     scaled_normal = T.apply_standardizer(normal, scaler)
     iso = M.IsolationForest(n_trees=params.iso_trees, seed=params.seed).fit(scaled_normal)
-    ocs = M.KernelMeanOneClass(seed=params.seed).fit(scaled_normal)
+    ocs = M.OneClassBoundary(seed=params.seed).fit(scaled_normal)
     detector = M.train_detector(train, max_iter=params.detector_rounds,
                                 max_depth=params.detector_depth, seed=params.seed)
     labels = [r["label"] for r in T.encode_labels(train.select(F.col("y_multi").alias("label")))
@@ -98,15 +98,15 @@ def fit(prepared: DataFrame, params: FitParams = FitParams()) -> DetectionModels
 
 
 def score(models: DetectionModels, prepared: DataFrame, explain: bool = True) -> DataFrame:
-    """Risk, flag, attack type, confidence and explanation for every prepared row."""
+    """Risk (also unrounded), flag, attack type, confidence and explanation for every prepared row."""
     p = M.detector_probability(models.detector, prepared)
     if models.seq is not None:
         p = models.seq.error(p)
         norm = F.least(F.greatest(F.col("seq_error") / F.lit(models.err_divisor), F.lit(0.0)),
                        F.lit(1.0))
-        p = S.risk_score(p.withColumn("err", norm), "p", "err")
+        p = S.risk_score(p.withColumn("err", norm), "p", "err").withColumn("risk", S.unrounded_risk(F.col("p"), F.col("err")))
     else:
-        p = S.risk_score(p, "p", None)
+        p = S.risk_score(p, "p", None).withColumn("risk", S.unrounded_risk(F.col("p")))
     if models.classifier is not None:
         typed = M.predict_attack_type(models.classifier, models.labels, p)
     else:
@@ -149,7 +149,7 @@ def save(models: DetectionModels, path: str) -> None:
         models.seq.model.write().overwrite().save(f"{path}/pca")
         models.seq.mean.write.mode("overwrite").parquet(f"{path}/seq_mean")
     meta = {"iso_psi": models.iso.psi, "iso_offset": models.iso.offset,
-            "ocs_mu": models.ocs.mu.tolist(), "ocs_offset": models.ocs.offset,
+            "ocs_w": models.ocs.w.tolist(), "ocs_offset": models.ocs.offset, "ocs_scale": models.ocs.scale,
             "ocs_seed": models.ocs.seed, "ocs_d": models.ocs.d, "ocs_gamma": models.ocs.gamma,
             "labels": models.labels, "err_threshold": models.err_threshold,
             "err_divisor": models.err_divisor, "has_seq": models.seq is not None}
@@ -170,8 +170,8 @@ def load(path: str) -> DetectionModels:
         a = np.array(r["nodes"], dtype=float)
         iso.trees.append({"feature": a[:, 0].astype(int), "threshold": a[:, 1],
                           "left": a[:, 2].astype(int), "right": a[:, 3].astype(int), "size": a[:, 4]})
-    ocs = M.KernelMeanOneClass(n_components=meta["ocs_d"], gamma=meta["ocs_gamma"], seed=meta["ocs_seed"])
-    ocs.mu, ocs.offset = np.array(meta["ocs_mu"]), meta["ocs_offset"]
+    ocs = M.OneClassBoundary(n_components=meta["ocs_d"], gamma=meta["ocs_gamma"], seed=meta["ocs_seed"])
+    ocs.w, ocs.offset, ocs.scale = np.array(meta["ocs_w"]), meta["ocs_offset"], meta["ocs_scale"]
     models = DetectionModels(scaler, iso, ocs, detector, meta["labels"], classifier,
                              err_threshold=meta["err_threshold"], err_divisor=meta["err_divisor"])
     if meta["has_seq"]:
