@@ -1,8 +1,9 @@
 """What a stream remembers of every entity, so that new events get their features without the history.
 
 The memory of an entity is its timeline: one row per second with what happened in it, cut back to
-the last days, with everything older added up in one row. It starts from the access log and is
-kept in Spark's state store. First uses of addresses and devices are a map beside it.
+the last days, with everything older added up in one row. First uses of addresses and devices are
+kept as hashes beside it. It starts from the access log and stands in Spark's state store, in one
+value per entity, as each call to the store costs far more than the few kilobytes it moves.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from riskweave.operators import features as FE
 from riskweave.sources.schemas import ACCESS_LOG
@@ -36,8 +37,9 @@ def _fields(types: dict[str, str]) -> StructType:
 SUMS = ["_n", "_fail", "_ip", *FE.MOMENTS]
 LAST = {"_us": "long", "event_id": "long", "lat": "double", "lon": "double", "device_fingerprint": "string", "auth_method": "string"}
 TIMELINE = _fields({"_sec": "long"} | dict.fromkeys(SUMS, "long") | {f"last_{c}": t for c, t in LAST.items()})
-STARTED = StructType([*TIMELINE.fields]).add("first_us", "long").add("used", "string")
-STORED = StructType([StructField(f.name, ArrayType(f.dataType)) for f in TIMELINE.fields]).add("first_us", "long")
+STARTED = StructType([*TIMELINE.fields]).add("first_us", "long").add("used", "long").add("is_use", "boolean")
+STORED = StructType([StructField(f.name, ArrayType(f.dataType)) for f in TIMELINE.fields]) \
+    .add("used", ArrayType(LongType())).add("used_us", ArrayType(LongType())).add("first_us", "long")
 USES = {"source_ip": "is_new_ip", "device_fingerprint": "is_new_device"}
 
 #: Events as ``features.derive`` takes them. The counts before an event's second include all others.
@@ -47,11 +49,11 @@ KNOWN = StructType([ACCESS_LOG[c] for c in FE.LOG_COLUMNS] + TIMELINE.fields[-le
         *(f"_in_{name}" for name in FE.ROLLING_WINDOWS), *FE.MOMENTS, *(f"_before{c}" for c in FE.MOMENTS)], "long")).fields)
 
 
-ARRIVING = [*FE.LOG_COLUMNS, "_us", "_sec", "_fail", *FE.MOMENTS]
+ARRIVING = [*FE.LOG_COLUMNS, "_us", "_sec", "_fail", *FE.MOMENTS, *(f"used_{c}" for c in USES)]
 
 
-def use(column: str) -> F.Column:
-    return F.concat(F.lit(column + " "), F.coalesce(F.col(column), F.lit("")))
+def use(column: str) -> Column:
+    return F.xxhash64(F.lit(column), column)
 
 
 def memories(log: DataFrame) -> DataFrame:
@@ -62,16 +64,19 @@ def memories(log: DataFrame) -> DataFrame:
     ev = FE.with_moments(FE.with_time_keys(log.select(*FE.LOG_COLUMNS))).withColumn(
         "_fail", F.coalesce((F.col("action_status") == "failure").cast("int"), F.lit(0)))
     recent = F.col("_sec") > F.lit((ev.agg(F.max("_sec")).first()[0] or 0) - KEPT_SECONDS)
-    uses = ev.select("entity_id", "_us", F.explode(F.array(*map(use, USES))).alias("used")) \
-        .groupBy("entity_id", "used").agg(F.min("_us").alias("first_us"))
-    new_ips = uses.where(F.col("used").startswith("source_ip ")).select(
+    uses = ev.select("entity_id", "_us", F.explode(F.array(*(F.struct(F.lit(c).alias("column"), use(c).alias("used")) for c in USES))).alias("u")) \
+        .groupBy("entity_id", "u").agg(F.min("_us").alias("first_us")).select("entity_id", "u.*", "first_us")
+    new_ips = uses.where("column = 'source_ip'").select(
         "entity_id", FE.floor_div(F.col("first_us"), 1_000_000).alias("_sec"), F.lit(1).alias("_ip"))
     happened = ev.select("*", F.lit(1).alias("_n"), F.struct(*LAST).alias("_last")).unionByName(new_ips, allowMissingColumns=True)
     seconds = happened.groupBy("entity_id", F.when(recent, F.col("_sec")).alias("_at")).agg(
         F.max("_sec").alias("_sec"), *(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in SUMS),
         F.max("_last").alias("_last"), F.min("_us").alias("first_us"))
-    return (seconds.select("entity_id", "_sec", *SUMS, *(F.col(f"_last.{c}").alias(f"last_{c}") for c in LAST), "first_us")
-            .unionByName(uses, allowMissingColumns=True).select("entity_id", *STARTED.names))
+    timeline = seconds.select("entity_id", "_sec", *SUMS, *(F.col(f"_last.{c}").alias(f"last_{c}") for c in LAST), "first_us")
+    both = timeline.withColumn("is_use", F.lit(False)).unionByName(
+        uses.select("entity_id", "used", "first_us", F.lit(True).alias("is_use")), allowMissingColumns=True)
+    # Without nulls, pandas keeps whole numbers whole.
+    return both.fillna(0, [f.name for f in STARTED if f.dataType == LongType()]).select("entity_id", *STARTED.names)
 
 
 def folded(timeline: pd.DataFrame) -> pd.DataFrame:
@@ -115,64 +120,67 @@ def recall(timeline: pd.DataFrame, events: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-class EntityMemory(StatefulProcessor):
-    """Gives each new event of an entity what ``features.derive`` needs, and remembers it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.timeline = handle.getValueState("timeline", STORED, FORGET_MS)
-        self.uses = handle.getMapState("uses", _fields({"used": "string"}), _fields({"us": "long"}), FORGET_MS)
+class Memory:
+    """One entity's timeline, first uses and first event, as the state store holds them."""
 
-    def _load(self) -> tuple[pd.DataFrame, int | None]:
-        stored = self.timeline.get() if self.timeline.exists() else None
-        columns = stored[:-1] if stored else [[] for _ in TIMELINE.fields]
-        frame = pd.DataFrame({f.name: pd.Series(v, dtype={"long": "int64", "double": "float64"}.get(f.dataType.typeName(), "object"))
-                              for f, v in zip(TIMELINE.fields, columns)})
-        return frame, stored[-1] if stored else None
+    def __init__(self, stored: tuple | None):
+        columns = stored[:len(TIMELINE)] if stored else [[] for _ in TIMELINE.fields]
+        dtypes = {"long": "int64", "double": "float64"}
+        self.timeline = pd.DataFrame({f.name: pd.Series(values, dtype=dtypes.get(f.dataType.typeName(), "object"))
+                                      for f, values in zip(TIMELINE.fields, columns)})
+        self.uses = dict(zip(*stored[len(TIMELINE):-1])) if stored else {}
+        self.first_us = stored[-1] if stored else None
 
-    def _save(self, timeline: pd.DataFrame, first_us: int) -> None:
-        kept = folded(timeline)
-        values = [kept[c].astype(object).where(kept[c].notna(), None).tolist() for c in TIMELINE.names]
-        self.timeline.update((*values, int(first_us)))
+    def add(self, seconds: pd.DataFrame, first_us: int) -> None:
+        self.timeline = folded(pd.concat([self.timeline, seconds], ignore_index=True) if len(self.timeline) else seconds)
+        self.first_us = int(first_us if self.first_us is None else min(first_us, self.first_us))
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        used = initialState["used"].notna()
-        for value, us in initialState.loc[used, ["used", "first_us"]].itertuples(index=False):
-            self.uses.updateValue((value,), (int(us),))
-        seconds = initialState[~used]
-        if len(seconds):
-            timeline, first_us = self._load()
-            whole = seconds[TIMELINE.names].astype({c: "int64" for c in ["_sec", *SUMS, "last__us", "last_event_id"]})
-            self._save(pd.concat([timeline, whole], ignore_index=True) if len(timeline) else whole,
-                       min(seconds["first_us"].min(), first_us if first_us is not None else np.inf))
+    def stored(self) -> tuple:
+        columns = [self.timeline[c].astype(object).where(self.timeline[c].notna(), None).tolist() for c in TIMELINE.names]
+        return *columns, list(self.uses), list(self.uses.values()), self.first_us
 
-    def _first_uses(self, events: pd.DataFrame, timeline: pd.DataFrame) -> None:
-        """Mark the first use of each address and device; an earlier use than was known takes its place."""
+    def mark_first_uses(self, events: pd.DataFrame) -> None:
+        """Flag the first use of each address and device; an earlier use than was known takes its place."""
         for column, flag in USES.items():
             events[flag] = 0
-            used = column + " " + events[column].fillna("")
-            for at, value in used[~used.duplicated()].items():
-                us = int(events.at[at, "_us"])
-                known = self.uses.getValue((value,)) if self.uses.containsKey((value,)) else None
-                if known is None or us < known[0]:
+            first = events[~events[f"used_{column}"].duplicated()]
+            for at, value, us in zip(first.index, first[f"used_{column}"].tolist(), first["_us"].tolist()):
+                known = self.uses.get(value)
+                if known is None or us < known:
                     events.loc[at, flag] = 1
-                    self.uses.updateValue((value,), (us,))
+                    self.uses[value] = us
                     if known is not None and column == "source_ip":
-                        place = max(timeline["_sec"].searchsorted(known[0] // 1_000_000, "right") - 1, 0)
-                        timeline.loc[place, "_ip"] -= 1
+                        place = max(self.timeline["_sec"].searchsorted(known // 1_000_000, "right") - 1, 0)
+                        self.timeline.loc[place, "_ip"] -= 1
         events["_ip"] = events["is_new_ip"]
 
+
+class EntityMemory(StatefulProcessor):
+    """Gives each new event of an entity what ``features.derive`` needs, and remembers it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("memory", STORED, FORGET_MS)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        memory = Memory(self.state.get())
+        is_use = initialState["is_use"].astype(bool)
+        memory.uses.update(initialState.loc[is_use, ["used", "first_us"]].itertuples(index=False, name=None))
+        seconds = initialState[~is_use]
+        if len(seconds):
+            memory.add(seconds[TIMELINE.names], seconds["first_us"].min())
+        self.state.update(memory.stored())
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         # Spark renames columns that begin with an underscore in some batches, so name them again.
         events = pd.concat([part.set_axis(ARRIVING, axis=1) for part in rows], ignore_index=True)
         events = events.sort_values(["_us", "event_id"], ignore_index=True)
-        timeline, first_us = self._load()
-        first_us = min(int(events["_us"].iloc[0]), first_us if first_us is not None else int(events["_us"].iloc[0]))
-        self._first_uses(events, timeline)
-        events = events.assign(_n=1, _first_us=first_us, **{f"last_{c}": events[c] for c in LAST})
-        known = recall(timeline, events)
-        new = events[TIMELINE.names]
-        self._save(pd.concat([timeline, new], ignore_index=True) if len(timeline) else new, first_us)
-        yield known[KNOWN.names]
+        memory = Memory(self.state.get())
+        memory.mark_first_uses(events)
+        events = events.assign(_n=1, **{f"last_{c}": events[c] for c in LAST})
+        known = recall(memory.timeline, events)
+        memory.add(events[TIMELINE.names], events["_us"].iloc[0])
+        self.state.update(memory.stored())
+        yield known.assign(_first_us=memory.first_us)[KNOWN.names]
 
 
 def with_memory(events: DataFrame, log: DataFrame) -> DataFrame:
@@ -183,7 +191,7 @@ def with_memory(events: DataFrame, log: DataFrame) -> DataFrame:
     """
     keyed = FE.with_moments(FE.with_time_keys(events.select(*FE.LOG_COLUMNS))).withColumn(
         "_fail", F.coalesce((F.col("action_status") == "failure").cast("long"), F.lit(0)))
-    keyed = keyed.withColumns({c: F.col(c).cast("long") for c in FE.MOMENTS}).select(*ARRIVING)
+    keyed = keyed.withColumns({c: F.col(c).cast("long") for c in FE.MOMENTS} | {f"used_{c}": use(c) for c in USES}).select(*ARRIVING)
     known = keyed.groupBy("entity_id").transformWithStateInPandas(
         EntityMemory(), KNOWN, "Append", "ProcessingTime", memories(log).groupBy("entity_id"))
     before = F.when(F.col("last__us").isNotNull(), F.struct(*(F.col(f"last_{c}").alias(c) for c in LAST)))
