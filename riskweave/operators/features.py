@@ -63,6 +63,10 @@ SANITIZED = ["session_duration", "time_since_last_login", "session_duration_zsco
              "geo_velocity_kmh", "failed_auth_ratio_1h"]
 
 
+# Model inputs that only ever grow. Past the end of a log they take values that no training row had.
+GROWING = ["total_historical_events", "entity_age_days", "unique_ips_24h"]
+
+
 def finite_or_zero(c: Column) -> Column:
     """Null, NaN and +/-infinity become 0."""
     d = c.cast("double")
@@ -355,6 +359,14 @@ def model_vector(features: DataFrame) -> Column:
     return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in MODEL_FEATURES])
 
 
+def without_growing(features: DataFrame) -> DataFrame:
+    """The feature table with 0 for the inputs that grow with time, for models that score later events.
+
+    Otherwise trees learn when attacks fell in the log, not what they look like.
+    """
+    return features.withColumns({c: F.lit(0).cast(features.schema[c].dataType) for c in GROWING})
+
+
 def model_matrix(features: DataFrame) -> DataFrame:
     """event_id, entity_id, the 29-value input vector and the binary and multi-class targets."""
     return features.select(

@@ -203,7 +203,7 @@ def periodic_retraining(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or state_dir(spark, f"weekly-{uuid.uuid4().hex}")
     feats = materialize(FE.build_features(log_events(spark, data_dir), causal=True), "causal-features")
     week = FE.floor_div(FE.floor_div(F.unix_micros("timestamp"), 86_400_000_000) + 3, 7) * 7 - 3  # days since 1970, a Thursday
-    rows = materialize(FE.model_matrix(feats).join(feats.select("event_id", week.alias("week")), "event_id"), "weekly-matrix")
+    rows = materialize(FE.model_matrix(FE.without_growing(feats)).join(feats.select("event_id", week.alias("week")), "event_id"), "weekly-matrix")
     sizes = sorted(rows.groupBy("week").agg(F.count(F.lit(1)).alias("events"), F.sum("y_binary").alias("attacks")).collect())
     found, seen, attacks_seen = [], 0, 0
     for start, events, attacks in sizes:  # one row per week
@@ -279,12 +279,14 @@ def fitted_models(spark: SparkSession, data_dir: str, models_path: str | None =
     """The saved models of ``models_path``; they are fitted on the log and saved if none are there.
 
     Without a path, models are kept under the checkpoint folder by the events they learn from,
-    so a changed log gets new ones. ``causal`` takes features with statistics as of each event.
+    so a changed log gets new ones. ``causal`` makes models for events after the log: statistics
+    hold as of each event, and inputs that grow with time are left out.
     """
     log = log_events(spark, data_dir)
     path = models_path or state_dir(spark, f"models-{training_fingerprint(log, params, causal)}")
     if read_if_there(spark, f"{path}/meta") is None:
         feats = materialize(FE.build_features(log, causal=causal))
+        feats = FE.without_growing(feats) if causal else feats
         PL.save(PL.fit(PL.prepare(feats, params, sequences=params.use_sequences), params), path)
     return PL.load(path)
 

@@ -38,7 +38,7 @@ def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
 
 def scored(models: PL.DetectionModels, features: DataFrame, explain: bool = True) -> DataFrame:
     """Risk, flag, attack type and severity of the events of a feature table."""
-    found = PL.score(models, FE.model_matrix(features), explain=explain)
+    found = PL.score(models, FE.model_matrix(FE.without_growing(features)), explain=explain)
     columns = ["risk_score", "is_anomaly", "predicted_attack_type", "attack_confidence", severity(F.col("risk_score")).alias("severity")]
     return found.select("event_id", "entity_id", *columns, *(["explanation"] if explain else [])) \
         .join(features.select("event_id", "timestamp"), "event_id")
