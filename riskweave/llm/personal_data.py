@@ -2,9 +2,11 @@
 
 Mail addresses, IP addresses, card and phone numbers are found by pattern and checked. Other
 words of the same texts can reveal the person after the number itself is gone. How strongly a
-word does so is estimated from the corpus: its pointwise mutual information with the value, as a
-share of the value's own information content. At 1 the word occurs with that value only. Words
-above one limit are generalised, above a higher one removed, wherever they stand.
+word does so is estimated from the corpus: the share of the word's texts that hold the value, with
+the lower end of its confidence interval for the share, weighed by the pointwise mutual information
+of the two. A word that shares a text or two with a value may do so by chance, in a corpus of any
+size, and reveals nothing. Words above one limit are generalised, above a higher one removed,
+wherever they stand.
 
 Everything is made of built-in functions. Positions are in code points, ends exclusive.
 """
@@ -29,9 +31,11 @@ PATTERNS = {
 NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 LABELS = {**{kind: f"[{kind.upper()}]" for kind in PATTERNS}, "term": "[TERM]", "removed": ""}
 WORD = r"[\p{L}][\p{L}\p{N}'_-]{2,}+"
-#: Texts in which a word is taken to occur regardless of the value, besides those counted.
-SMOOTHING = 2.0
-GENERALISE, REMOVE = 0.8, 0.95
+#: Squared width of the confidence interval, in standard deviations: 95% on one side.
+Z2 = 1.645 ** 2
+GENERALISE, REMOVE = 0.5, 0.8
+#: Texts of one value that share more of their words than this are copies and tell nothing apart.
+ALIKE = 0.5
 
 
 def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
@@ -110,16 +114,24 @@ def _terms(free: Column) -> Column:
 
 
 def disclosure(both: Column, with_term: Column, with_entity: Column, texts: int) -> Column:
-    """How much of a value a word gives away, from the numbers of texts that have them."""
+    """How much of a value a word gives away, from the numbers of texts that have them.
+
+    The lower bound (Wilson) on the share of the word's texts that hold the value, times what
+    share of the value's information content the word then carries.
+    """
+    n = with_term.cast("double")
+    p = F.least(both / n, F.lit(1.0))
+    bound = (p + Z2 / (2 * n) - F.sqrt(Z2 * (p * (1 - p) / n + Z2 / (4 * n * n)))) / (1 + Z2 / n)
     share = with_entity / F.lit(float(max(texts, 1)))
-    given_term = (both + SMOOTHING * share) / (with_term + SMOOTHING)
-    return F.when(share < 1, F.log(given_term / share) / -F.log(share)).otherwise(0.0)
+    return F.when((share < 1) & (bound > share), bound * F.log(bound / share) / -F.log(share)).otherwise(0.0)
 
 
 def disclosing_terms(found: DataFrame, generalise: float = GENERALISE) -> DataFrame:
     """(term, disclosure): the words that reveal a value, each with the most it reveals of any.
 
-    Takes ``text``, ``base`` and ``free``. Texts count once, however many copies there are.
+    Takes ``text``, ``base`` and ``free``. Texts count once, however many copies there are. If the
+    texts of a value are much alike, as edited copies are, all their words go with the value, and
+    none is taken to reveal it.
     """
     found = found.withColumn("content", F.xxhash64("text"))
     contents = materialize(found.groupBy("content").agg(F.count(F.lit(1)).alias("copies")), "contents")
@@ -128,25 +140,24 @@ def disclosing_terms(found: DataFrame, generalise: float = GENERALISE) -> DataFr
     valued = materialize(found.where(F.size("base") > 0).select("content", entities.alias("entities"), _terms(F.col("free")).alias("terms"))
                          .dropDuplicates(["content"]), "valued")
 
-    # Values that occur in the same texts are revealed by the same words, so one stands for all.
+    # With all its texts holding the value, a word needs so many of them to reach the limit.
+    least = generalise * Z2 / (1 - generalise)
     places = valued.select("content", F.explode("entities").alias("entity"))
+    # Values that occur in the same texts are revealed by the same words, so one stands for all.
     counts = places.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"), F.bit_xor(F.xxhash64("content")).alias("texts"))
-    chosen = materialize(counts.groupBy("texts", "with_entity").agg(F.min("entity").alias("entity")).drop("texts"), "entities")
-    most = chosen.agg(F.max("with_entity")).first()[0] or 0
-
-    # Only words rare enough to reveal the most frequent value can reveal any.
-    rare = most * (1 + SMOOTHING / max(texts, 1)) * (max(texts, 1) / max(most, 1)) ** (1 - generalise)
+    chosen = materialize(counts.where(F.col("with_entity") >= least).groupBy("texts", "with_entity")
+                         .agg(F.min("entity").alias("entity")).drop("texts"), "entities")
+    pairs = places.join(chosen, "entity").join(valued.select("content", F.explode("terms").alias("term")), "content")
+    both = materialize(pairs.groupBy("entity", "with_entity", "term").agg(F.count(F.lit(1)).alias("both")), "pairs")
+    alike = both.groupBy("entity").agg((F.sum(F.col("both") * F.col("both")) / (F.first("with_entity") * F.sum("both"))).alias("alike"))
+    wanted = materialize(both.where(F.col("both") >= least).join(alike.where(F.col("alike") <= ALIKE), "entity").drop("alike"), "wanted")
+
+    known = wanted.select("term").distinct()
     repeated = contents.where(F.col("copies") > 1)
-    words = found.join(repeated, "content", "left").select(
-        (1 / F.coalesce("copies", F.lit(1))).alias("part"), (F.size("base") > 0).alias("valued"), F.explode(_terms(F.col("free"))).alias("term"))
-    known = materialize(words.groupBy("term").agg(F.round(F.sum("part")).alias("with_term"), F.bool_or("valued").alias("valued"))
-                        .where(F.col("valued") & (F.col("with_term") <= rare)).drop("valued"), "words")
-
-    near = valued.select("content", F.explode("terms").alias("term")).join(known, "term")
-    pairs = near.join(places.join(chosen, "entity"), "content").where(
-        disclosure(F.least("with_term", "with_entity"), F.col("with_term"), F.col("with_entity"), texts) >= generalise)
-    both = pairs.groupBy("entity", "term", "with_term", "with_entity").agg(F.count(F.lit(1)).alias("both"))
-    told = both.select("term", disclosure(F.col("both"), F.col("with_term"), F.col("with_entity"), texts).alias("disclosure"))
+    words = found.select("content", F.explode(_terms(F.col("free"))).alias("term")).join(known, "term").join(repeated, "content", "left")
+    everywhere = words.groupBy("term").agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("with_term"))
+    told = wanted.join(everywhere, "term").select(
+        "term", disclosure(F.col("both"), F.col("with_term"), F.col("with_entity"), texts).alias("disclosure"))
     return materialize(told.where(F.col("disclosure") >= generalise).groupBy("term").agg(F.max("disclosure").alias("disclosure")), "terms")
 
 

@@ -59,25 +59,37 @@ def test_masking_keeps_all_other_text(spark):
     assert personal_data.sanitise(docs.limit(0)).count() == 0
 
 
+def other_words(i, n=12):
+    return " ".join(f"word{i}x{k}" for k in range(n))
+
+
+def revealed(spark, rows):
+    found = personal_data.find_personal_data(table(spark, rows)).select("row.doc_id", "text", "spans").collect()
+    return {r.doc_id: [r.text[s.start:s.end] for s in r.spans if s.kind in ("term", "removed")] for r in found}
+
+
 def test_words_that_reveal_a_value_are_found(spark):
-    names = ["Zebulon", "of", "and"]
-    rows = [f"note {i} by {names[0]} at zeb@made-up.org on day{i} and more" for i in range(6)]
-    rows += [f"and other text of kind{i} for any{i}@made-up.org here" for i in range(60)]
-    found = {r.doc_id: r for r in personal_data.find_personal_data(table(spark, rows)).select("row.doc_id", "text", "spans").collect()}
-    for i in range(6):
-        extra = [found[i].text[s.start:s.end] for s in found[i].spans if s.kind in ("term", "removed")]
-        assert "Zebulon" in extra and "and" not in extra and "more" in extra
-    assert all(len(found[i].spans) == 1 for i in range(6, 66))
+    rows = [f"note {i} by Zebulon at zeb@made-up.org and {other_words(i)}" for i in range(6)]
+    rows += [f"and other note of kind{i} for any{i}@made-up.org here {other_words(100 + i)}" for i in range(60)]
+    extra = revealed(spark, rows)
+    assert all(extra[i] == ["Zebulon"] for i in range(6)) and not any(extra[i] for i in range(6, 66))
 
 
-def test_a_word_that_reveals_one_text_is_masked_wherever_it_stands(spark):
+def test_a_revealing_word_is_masked_wherever_it_stands(spark):
     far = "common words " * 20
-    rows = [f"write to zeb@made-up.org {far} Zebulon {far} Zebulon"] * 3 + [f"{far} met ZEBULON there, 9-Zebulon, not Zebulon-like xZebulon"]
+    rows = [f"write to zeb@made-up.org {far} Zebulon {other_words(i)} {far} Zebulon" for i in range(12)]
+    rows += [f"{far} met ZEBULON there, 9-Zebulon, not Zebulon-like xZebulon"]
     rows += [f"{far} write to nobody there, met number {i}" for i in range(2000)]
-    found = {r.doc_id: r for r in personal_data.find_personal_data(table(spark, rows)).select("row.doc_id", "text", "spans").collect()}
-    extra = {i: [r.text[s.start:s.end] for s in r.spans if s.kind in ("term", "removed")] for i, r in found.items()}
-    assert all(extra[i] == ["Zebulon", "Zebulon"] for i in range(3)) and extra[3] == ["ZEBULON", "Zebulon"]
-    assert not any(extra[i] for i in range(4, len(rows)))
+    extra = revealed(spark, rows)
+    assert all(extra[i] == ["Zebulon", "Zebulon"] for i in range(12)) and extra[12] == ["ZEBULON", "Zebulon"]
+    assert not any(extra[i] for i in range(13, len(rows)))
+
+
+def test_ordinary_words_stay_in_a_corpus_of_any_size(spark):
+    rows = [f"{other_words(i)} mail any{i}@made-up.org or ask{i // 2} {other_words(i)}" for i in range(3_000)]
+    # Edited copies of one text share their words with its address, which tells nothing.
+    rows += [f"{other_words(-1, 40)} copy{i} me@made-up.org" for i in range(30)]
+    assert not any(revealed(spark, rows).values())
 
 
 def test_running_totals(spark):
