@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions import severity
 from riskweave.operators import features as FE
 from riskweave.plans import pipeline as PL
+from riskweave.session import settings
 from riskweave.streaming.live import BATCH_BYTES, live_as_log, read_live_stream, usable
 from riskweave.streaming.memory import PROVIDER, with_memory
 
@@ -24,18 +22,6 @@ SETTINGS = {
 }
 
 
-@contextmanager
-def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in wanted}
-    for name, value in wanted.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def scored(models: PL.DetectionModels, features: DataFrame, explain: bool = True) -> DataFrame:
     """Risk, flag, attack type and severity of the events of a feature table."""
     found = PL.score(models, FE.model_matrix(FE.without_growing(features)), explain=explain)
@@ -60,7 +46,7 @@ def run_scoring_stream(spark: SparkSession, models: PL.DetectionModels, log: Dat
         batch.write.mode("overwrite").parquet(features)
         scored(models, spark.read.parquet(features), explain).write.mode("overwrite").parquet(f"{base}/alerts/batch={number}")
 
-    with _settings(spark, SETTINGS):
+    with settings(spark, SETTINGS):
         query = (with_memory(live_as_log(events), log).writeStream.option("checkpointLocation", f"{base}/checkpoint")
                  .foreachBatch(sink).trigger(availableNow=True).start())
         query.awaitTermination()
