@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.llm import (
     bit_slices, html_text, mixing, near_copies, personal_data, pieces, quality, sharding, token_counts, toxicity, vector_codes,
     whitening)
-from riskweave.session import materialize
+from riskweave.session import FEW_ROWS, materialize, settings
 
 MODEL = "$TOKENIZER_DIR/piece_bpe_32k.model"
 VOCABULARY = "$TOKENIZER_DIR/word_bpe_49k.json"
@@ -56,10 +56,11 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they give its text again."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    ids = materialize(pieces.with_pieces(docs, MODEL), "ids")
     text = F.replace(F.coalesce("text", F.lit("")), F.lit(pieces.SPACE), F.lit(" "))
-    return ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                      (pieces.decoded(MODEL)("ids") == text).alias("restored"))
+    with settings(spark, FEW_ROWS):
+        ids = materialize(pieces.with_pieces(docs, MODEL), "ids")
+        return materialize(ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                                      (pieces.decoded(MODEL)("ids") == text).alias("restored")), "restored")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from riskweave.session import materialize
+from riskweave.session import FEW_ROWS, materialize, settings
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\r\x0b\x0c"
@@ -131,5 +131,10 @@ def judge(measured: DataFrame, limit: float = HOST_LIMIT) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source", limit: float = HOST_LIMIT) -> DataFrame:
-    """The rows of ``docs`` that pass, with their own columns."""
-    return judge(measure(docs, text, host=host), limit).where("kept").select("row.*")
+    """The rows of ``docs`` that pass, with their own columns.
+
+    Texts are measured once, a few at a time, and stored with their measures for the verdicts.
+    """
+    with settings(docs.sparkSession, FEW_ROWS):
+        measured = materialize(measure(docs, text, host=host), "measured")
+    return judge(measured, limit).where("kept").select("row.*")
