@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.llm import mixing, near_copies, personal_data, pieces, quality
-from riskweave.session import materialize
+from riskweave.session import FEW_ROWS, materialize, settings
 
 MODEL = "$TOKENIZER_DIR/piece_bpe_32k.model"
 
@@ -36,7 +36,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their token ids."""
-    return pieces.with_pieces(docs, MODEL)
+    with settings(spark, FEW_ROWS):
+        return materialize(pieces.with_pieces(docs, MODEL), "encoded")
 
 
 STAGES = [
