@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.columns import parse_timestamp_text
+from riskweave.session import materialize
 from riskweave.sources.schemas import ALERTS
 from riskweave.sources.tables import read_if_there, read_or_empty
 
@@ -72,8 +75,23 @@ class AlertStore:
             return self.spark.createDataFrame([], ALERTS)
         return self.spark.read.schema(ALERTS).parquet(f"{self.path}/rows-{v}")
 
-    def merge(self, batch: DataFrame) -> None:
-        """Upsert a scoring run; the same run again changes nothing."""
+    def merge(self, batch: DataFrame, derive: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
+        """Upsert a scoring run; the same run again changes nothing.
+
+        ``derive`` names tables that follow from the merged alerts; they change in the same step.
+        """
         v = self.version() + 1
         merge_alerts(self.current(), batch).write.mode("overwrite").parquet(f"{self.path}/rows-{v}")
+        for name, table in (derive or {}).items():
+            table(self.spark.read.schema(ALERTS).parquet(f"{self.path}/rows-{v}")).write.mode("overwrite").parquet(f"{self.path}/{name}-{v}")
         self.spark.range(1).write.mode("overwrite").parquet(f"{self.path}/commits/v={v}")
+
+    def derived(self, name: str) -> DataFrame:
+        """A table that the last merge derived."""
+        return self.spark.read.parquet(f"{self.path}/{name}-{self.version()}")
+
+    def add_missing(self, batch: DataFrame) -> None:
+        """Add the alerts of events that the store has no alert for."""
+        new = materialize(batch.join(self.current().select("event_id"), "event_id", "left_anti").select(*ALERTS.names), "missing-alerts")
+        if not new.isEmpty():
+            self.merge(new)
