@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from riskweave.session import materialize
 
 SCALE = 1024
-#: Larger components count as this, so that scores fit 64 bits.
-MOST = 2 ** 26
+#: Scaled components beyond this count as this; it only keeps differences within 64 bits.
+MOST = 2 ** 61
 SLICES = 6
 BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 128
@@ -61,6 +61,7 @@ class Block:
         coarse = (rows - low) >> self.shift
         self.slices = _packed((coarse.T[:, None, :] >> np.arange(SLICES)[None, :, None]) & 1)
         self.all = _packed(np.ones(len(ids), np.uint8))
+        self.largest = int(np.abs(rows).max())
 
     def coarse_scores(self, query: np.ndarray) -> list[np.ndarray]:
         """Slices of the sum of |q| * coarse value, or of |q| * its complement where q < 0."""
@@ -100,7 +101,7 @@ class Block:
                 level, bound = level & slices[weight], bound + (1 << weight)
             else:
                 above, level = hit, level & ~slices[weight]
-        left_out = int(np.abs(query).sum()) * ((1 << self.shift) - 1)
+        left_out = sum(map(abs, query.tolist())) * ((1 << self.shift) - 1)
         bound = max(bound - -(-left_out >> self.shift) - 1, 0)
         above, level = np.zeros_like(rows), rows
         for weight in reversed(range(max(len(slices), bound.bit_length()))):
@@ -112,6 +113,13 @@ class Block:
         found = np.unpackbits((above | level).view(np.uint8), bitorder="little")[:len(self.ids)]
         return np.flatnonzero(found)
 
+    def scores(self, at: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products; those beyond 64 bits count as the nearest number that fits."""
+        if self.largest * sum(map(abs, query.tolist())) < 2 ** 63:
+            return self.rows[at] @ query
+        wide = self.rows[at].astype(object) @ query.astype(object)
+        return np.array([min(max(int(s), 1 - 2 ** 63), 2 ** 63 - 1) for s in wide], np.int64)
+
     def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best rows but the query's own, ties to the smaller id."""
         wide = self.rows.shape[1]
@@ -119,7 +127,7 @@ class Block:
         own = self.ids == query_id
         rows = self.all & ~_packed(own) if own.any() else self.all
         at = self.candidates(query, rows, k)
-        scores = self.rows[at] @ query
+        scores = self.scores(at, query)
         best = np.lexsort((self.ids[at], -scores))[:k]
         return self.ids[at][best], scores[best]
 

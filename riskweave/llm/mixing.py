@@ -6,7 +6,8 @@ entropy, while the share of each stratum (such as a language) is drawn to its sh
 corpus. Their form is ``limit / (1 + exp(-(source's multiplier + stratum's multiplier)))``, and
 Newton steps on the convex dual find the multipliers. The sums of a step run over one row per
 source and stratum. Rates then become whole copies whose running total follows that of the
-rates, smallest documents first, so a source misses its target by about its largest document.
+rates through the whole source, smallest documents first, so a source misses its target by about
+its largest document, however many strata it has.
 
 Everything is made of built-in functions.
 """
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.operators.ordering import global_row_number
+from riskweave.operators.ordering import global_row_number, running_totals
 from riskweave.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,6 +26,8 @@ LIMIT = 2
 #: How firmly a stratum keeps its share of the corpus; sources meet their targets in any case.
 PULL = 0.5
 TOLERANCE = 1e-5
+#: Rates are summed as whole numbers of this part of a copy, so that reruns agree.
+ONE = 1 << 26
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, limit: int = LIMIT) -> DataFrame:
@@ -101,16 +104,13 @@ def copies(docs: DataFrame, key: Column, text: str = "text", source: str = "sour
     cells = materialize(cells.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "cells")
     rates = balanced_rates(cells, limit).select(F.col("source").alias("c_source"), F.col("stratum").alias("c_stratum"), "rate")
 
-    ordered = global_row_number(sized, [F.col("source"), F.col("stratum"), F.col("size"), F.col("key")], "at")
     same = F.col("source").eqNullSafe(F.col("c_source")) & F.col("stratum").eqNullSafe(F.col("c_stratum"))
-    first = ordered.groupBy("source", "stratum").agg(F.min("at").alias("first"))
-    cells = materialize(cells.join(rates, same).drop("c_source", "c_stratum").join(
-        first.select(F.col("source").alias("c_source"), F.col("stratum").alias("c_stratum"), "first"), same)
-        .select("c_source", "c_stratum", "source_size", "target", "rate", "first"), "rates")
-    before = F.col("at") - F.col("first")
-    return ordered.join(cells, same).select(
-        "key", "size", "source_size", "target",
-        (F.floor((before + 1) * F.col("rate") + 0.5) - F.floor(before * F.col("rate") + 0.5)).alias("copies"))
+    cells = materialize(cells.join(rates, same).select(
+        "c_source", "c_stratum", "source_size", "target", F.round(F.col("rate") * ONE).cast("long").alias("rate")), "rates")
+    rated = running_totals(sized.join(cells, same), [F.col("source"), F.col("size"), F.col("key")], {"before": F.col("rate")})
+    whole = lambda total: F.shiftright(total + ONE // 2, 26)
+    return rated.select("key", "size", "source_size", "target",
+                        (whole(F.col("before") + F.col("rate")) - whole(F.col("before"))).alias("copies"))
 
 
 def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source", stratum: str = "lang") -> DataFrame:

@@ -58,3 +58,12 @@ def test_the_mix_holds_each_document_as_often_as_taken(spark):
     taken = {r.doc_id: r.n for r in mixed.groupBy("doc_id").agg(F.count("*").alias("n")).collect()}
     assert max(n for i, n in taken.items() if i != 5) == 2 and taken[5] <= 6
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_many_strata_leave_the_targets_as_they_are(spark):
+    """Documents of one length in 200 made-up languages: rounding must not add up over languages."""
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 100).alias("text"),
+                                    F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source"), (F.col("id") % 200).cast("string").alias("lang"))
+    sources = mixing.copies(docs, F.struct("doc_id")).groupBy("source_size").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target")).collect()
+    assert len(sources) == 2 and all(abs(r.taken - r.target) <= 200 for r in sources)
