@@ -1,11 +1,13 @@
 """Main text of web pages, with each site's template deduced from its pages.
 
-Pages of a host come from one template. Its parts - containers such as a banner with its wording
-- occur on the same pages, so their occurrence vectors over the host's pages are equal. Parts
-with equal vectors form a class; a class with a container and enough pages belongs to the
-template, nested in the page frame if it is on some pages only. Text in such a class is wording
-of the site. So are containers outside the article that hold mostly links all over the host;
-a container is known by its path from the root. What remains are the slots that pages fill with their own text; of these the article is kept.
+Pages of a host come from one template. Its parts - containers such as a banner, and what they
+say - occur on the same pages, so their occurrence vectors over the host's pages are equal. Parts
+with equal vectors form a class. A container in one class with its own wording says the same
+wherever it stands, so it belongs to the template, nested in the page frame if it is on some
+pages only. Any other container is a slot that pages fill. A slot is read whole: a heading that
+all articles share is part of them. Slots outside the article that hold mostly links all over the
+host are menus. A container is known by its path from the root, and tag and class names tell
+which slot is the article.
 
 Vectors are compared by a sum of page hashes, so a host of any size is counted in parallel.
 Copies of a page count once, else their text would look like a template.
@@ -113,7 +115,7 @@ def _token(text: str) -> int:
 
 
 BLOCK = "struct<token:bigint,container:bigint,text:string>"
-PART = "struct<token:bigint,container:boolean,times:int,chars:int,linked:int>"
+PART = "struct<token:bigint,wording:bigint,times:int,chars:int,linked:int>"
 
 
 def _parsed(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -122,33 +124,34 @@ def _parsed(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for html in batch:
             page = Page(html or "")
             blocks = [(_token(text), _token(name), text) for name, text, _, _ in page.blocks]
-            chars, linked = Counter(), Counter()
+            said: dict[str, list[str]] = {}
+            linked = Counter()
             for name, text, links, inside in page.blocks:
                 if not inside:
-                    chars[name] += len(text)
+                    said.setdefault(name, []).append(text)
                     linked[name] += links
-            parts = [(_token(n), True, k, chars[n], linked[n]) for n, k in page.containers.items()]
-            parts += [(token, False, k, 0, 0) for token, k in Counter(b[0] for b in blocks).items()]
+            parts = [(_token(n), _token("\n".join(texts)), page.containers[n], sum(map(len, texts)), linked[n]) for n, texts in said.items()]
             rows.append(([dict(zip(("token", "container", "text"), b)) for b in blocks],
-                         [dict(zip(("token", "container", "times", "chars", "linked"), x)) for x in parts]))
+                         [dict(zip(("token", "wording", "times", "chars", "linked"), x)) for x in parts]))
         yield pd.DataFrame(rows, columns=["blocks", "parts"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, wording, menus): tokens of template texts and of containers that hold links.
+    """(host, template): the containers of a host's pages that are no slot for the pages' own text.
 
     Takes host, ``content`` (equal for copies of a page) and ``parts``.
     """
     on_pages = pages.select("host", "content", F.explode("parts").alias("p")).select("host", "content", "p.*")
-    once = on_pages.groupBy("host", "content", "token", "container").agg(*(F.max(c).alias(c) for c in ("times", "chars", "linked")))
-    vectors = materialize(once.groupBy("host", "token", "container").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("content", "times")).alias("vector"),
-        F.sum("chars").alias("chars"), F.sum("linked").alias("linked")).where(F.col("n") >= MIN_PAGES), "vectors")
-    classes = vectors.groupBy("host", "vector").agg(F.bool_or("container").alias("valid")).where("valid")
-    wording = vectors.where("not container").join(classes, ["host", "vector"]).select("host", F.col("token").alias("wording"), F.lit(None).cast("long").alias("menu"))
-    menus = vectors.where(F.col("container") & (F.col("chars") > 0) & (F.col("linked") >= MENU_LINKS * F.col("chars")))
-    both = wording.union(menus.select("host", F.lit(None).cast("long"), "token"))
-    return materialize(both.groupBy("host").agg(F.collect_set("wording").alias("wording"), F.collect_set("menu").alias("menus")), "templates")
+    once = on_pages.groupBy("host", "content", "token", "wording").agg(*(F.max(c).alias(c) for c in ("times", "chars", "linked")))
+    vector = F.bit_xor(F.xxhash64("content", "times")).alias("vector")
+    wordings = materialize(once.groupBy("host", "token", "wording").agg(
+        F.count(F.lit(1)).alias("n"), vector, F.sum("chars").alias("chars"), F.sum("linked").alias("linked")), "wordings")
+    # Vectors are sums over pages, so a container's is the sum of those of its wordings.
+    containers = wordings.groupBy("host", "token").agg(
+        F.sum("n").alias("n"), F.bit_xor("vector").alias("vector"), F.collect_set(F.when(F.col("n") >= MIN_PAGES, F.col("vector"))).alias("classes"),
+        F.sum("chars").alias("chars"), F.sum("linked").alias("linked")).where(F.col("n") >= MIN_PAGES)
+    fixed, menu = F.array_contains("classes", F.col("vector")), F.col("linked") >= MENU_LINKS * F.col("chars")
+    return materialize(containers.where(fixed | menu).groupBy("host").agg(F.collect_set("token").alias("template")), "templates")
 
 
 def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
@@ -163,7 +166,6 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
                                       parse(F.col(html)).alias("page")).select("row", "host", "page.*")
                          .withColumn("content", F.xxhash64(F.transform("blocks", lambda b: b["token"]))), "pages")
     sites = site_templates(parsed.select("host", "content", "parts")).withColumnRenamed("host", "of")
-    own = F.filter("blocks", lambda b: F.col("of").isNull() | ~(
-        F.array_contains("wording", b["token"]) | F.array_contains("menus", b["container"])))
+    own = F.filter("blocks", lambda b: F.col("of").isNull() | ~F.array_contains("template", b["container"]))
     return parsed.select("row", "host", "blocks").join(sites, F.col("host") == F.col("of"), "left").select(
         "row", F.array_join(F.transform(own, lambda b: b["text"]), "\n").alias("text"))

@@ -45,3 +45,13 @@ def test_lists_in_articles_stay_though_menus_look_alike(spark):
 def test_a_class_that_names_what_stands_beside_the_text_keeps_it(spark):
     rows = [(1, "http://a.example/1", "<div class='page no-sidebar'><p>The text</p></div><div class='left sidebar'>Links</div>", "")]
     assert texts(spark, rows) == {1: "The text"}
+
+
+def test_headings_that_all_pages_share_stay(spark):
+    """On sites of any size, in an article element or in a plain container; the banner goes by deduction alone."""
+    for count in (9, 12, 40):
+        rows = [(i, f"https://plain.example/{i}", f"<div class=top>Read us</div><div class=text><h2>Summary</h2><p>Story {i}</div>", "") for i in range(count)]
+        rows += [(100 + i, f"https://marked.example/{i}", f"<article><h2>Summary</h2><div>In short</div><p>Story {i}</article>", "") for i in range(count)]
+        got = texts(spark, rows)
+        assert all(got[100 + i] == f"Summary\nIn short\nStory {i}" for i in range(count))
+        assert all(got[i] == ("Read us\n" if count < html_text.MIN_PAGES else "") + f"Summary\nStory {i}" for i in range(count))
