@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.operators.models import OneClassBoundary
+from riskweave.operators.models import OneClassBoundary, array_total
 from riskweave.plans import models as P
 from tests.conftest import sf_dir
 
@@ -49,3 +49,9 @@ def test_boundary_keeps_normal_rows_inside(spark):
     assert 0.01 < np.mean(np.array(inside) < 0) < 0.03
     far = spark.createDataFrame([(v.tolist(),) for v in draw.normal(0, 15, (200, 29))], "scaled array<double>")
     assert np.mean([r.ocs_score < 0 for r in model.decision(far).collect()]) > 0.9
+
+
+def test_totals_are_worked_out_a_few_rows_at_a_time(spark):
+    rows = spark.createDataFrame([([float(i), 1.0],) for i in range(3_500)], "x array<double>").coalesce(1)
+    total = array_total(rows, "x", lambda x: np.append(x.sum(axis=0), len(x) > 1_000))
+    assert total.tolist() == [3_499 * 3_500 / 2, 3_500, 0]
