@@ -23,6 +23,19 @@ def test_split_counts_and_stability(spark, mm):
     assert s.join(again, ["event_id", "y_binary", "split"]).count() == s.count()
 
 
+def test_split_derives_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def target(event_id):
+        seen.add(1)
+        return event_id % 2
+
+    split = T.stratified_split(spark.range(400).select(F.col("id").alias("event_id"), target("id").alias("y_binary")))
+    assert split.where("split = 'test'").count() == 80
+    assert seen.value == 400
+
+
 def test_standardize(spark, mm):
     stats = T.fit_standardizer(mm.filter("y_binary = 0"))
     out = T.apply_standardizer(mm, stats).filter("y_binary = 0")
