@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.cloudpickle import dumps
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -44,3 +45,17 @@ def test_order_does_not_matter_and_saved_trees_score_alike(rows, monkeypatch, tm
     b.save(str(tmp_path / "trees"))
     both = rows.select(a.probability("x").alias("a"), B.BoostedTrees.load(str(tmp_path / "trees")).probability("x").alias("b"))
     assert both.where("a <> b").count() == 0
+
+
+def test_steps_kept_for_later_jobs_do_not_grow_with_the_trees(rows, monkeypatch):
+    sizes, moved = [], B._moved
+
+    def measured(*given):
+        step = moved(*given)
+        sizes.append(len(dumps(step)))
+        return step
+
+    monkeypatch.setattr(B, "_moved", measured)
+    monkeypatch.setattr(B, "FRESH", 3)
+    B.fit_boosted_trees(rows, rounds=6, depth=3, step=0.1)
+    assert len(sizes) == 6 and max(sizes) < min(sizes) + 100
