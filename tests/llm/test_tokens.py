@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from riskweave.llm import pieces, token_counts
+from riskweave.llm import jobs, pieces, token_counts
+from riskweave.session import materialize
 
 MODEL, VOCABULARY = "$TOKENIZER_DIR/piece_bpe_32k.model", "$TOKENIZER_DIR/word_bpe_49k.json"
 TEXTS = [
@@ -50,6 +51,18 @@ def test_ids_match_the_library_and_give_the_text_again(spark):
     assert pieces.with_pieces(table(spark).limit(0), MODEL).count() == 0
 
 
+def test_ids_are_stored_once_without_the_texts(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, name: stored.append(df.columns) or materialize(df, name))
+    texts = ["Two  words\n", "▁ sign", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.document_pieces(spark, str(tmp_path)).orderBy("doc_id").collect()
+    model = SentencePieceProcessor(model_file=os.path.expandvars(jobs.MODEL))
+    assert [r["ids"] for r in rows] == [model.encode(t or "") for t in texts]
+    assert [r["restored"] for r in rows] == [model.decode(r["ids"]) == (t or "").replace("▁", " ") for r, t in zip(rows, texts)]
+    assert len(stored) == 1 and "text" not in stored[0]
+
+
 def test_batches_agree_with_merging_one_by_one():
     vocabulary = pieces.vocabulary(MODEL)
     words = sorted({w for t in TEXTS if t for w in t.split()} | {a + b for a in ("an", "ing", "th", "é") for b in ("ation", "er", "日", "sth")})
