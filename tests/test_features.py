@@ -118,3 +118,9 @@ def test_features_do_not_depend_on_the_session_zone(spark):
         assert sorted(map(tuple, FE.build_features(rows).select(*cols).collect())) == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_copies_of_events_count_once(spark):
+    rows = _hand_made(spark)
+    once = sorted(map(tuple, FE.build_features(rows).collect()))
+    assert sorted(map(tuple, FE.build_features(rows.union(rows).union(rows.limit(2)), copies=True).collect())) == once
