@@ -91,3 +91,24 @@ def test_encode_labels_matches_sql(spark):
     from tests.conftest import assert_same
     d = sf_dir("odd")
     assert_same(PM.encode_labels(spark, d), duck(d), PM.ENCODE_LABELS_SQL, keys=["label"])
+
+
+def test_prepared_rows_take_their_split_and_sequences_without_joins(spark):
+    from pyspark.sql import functions as F
+
+    from riskweave.functions import MODEL_FEATURES
+    from riskweave.plans import pipeline as PL
+    # Made-up feature rows: two entities with 30 events each, every fifth one an attack.
+    rows = spark.range(60).select(
+        F.col("id").alias("event_id"), (F.col("id") % 2).cast("string").alias("entity_id"),
+        *[F.col("id").alias(c) for c in MODEL_FEATURES if c != "total_historical_events"],
+        (F.floor(F.col("id") / 2) + 1).alias("total_historical_events"),
+        F.when(F.col("id") % 5 == 0, "brute_force").otherwise("normal").alias("label"))
+    prepared = PL.prepare(rows)
+    plan = prepared._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" not in plan
+    found = {r.event_id: r for r in prepared.collect()}
+    split = {r.event_id: r.split for r in T.stratified_split(prepared.select("event_id", "y_binary")).collect()}
+    assert {i: r.split for i, r in found.items()} == split and list(split.values()).count("test") == 12
+    at = MODEL_FEATURES.index("session_duration")
+    assert [v[at] for v in found[23].sequence] == [5, 7, 9, 11, 13, 15, 17, 19, 21, 23]
