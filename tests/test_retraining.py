@@ -1,6 +1,8 @@
 """Weekly models, training metrics and the normality models, with few trees: they check bookkeeping and ranges."""
 
 import datetime as dt
+from itertools import count
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -28,6 +30,23 @@ def test_each_week_is_scored_by_a_model_of_the_weeks_before(spark, tmp_path):
     assert len(list(tmp_path.glob("week=*"))) == len(rows)
 
 
+def meeting(monkeypatch, owner, name, point, calls):
+    """Let the first ``calls`` calls of a method wait until as many callers as ``point`` asks for are there."""
+    plain, number = getattr(owner, name), count()
+
+    def waiting(*args, **named):
+        if next(number) < calls:
+            point.wait(timeout=60)
+        return plain(*args, **named)
+
+    monkeypatch.setattr(owner, name, waiting)
+
+
+def test_weeks_are_worked_on_at_the_same_time(spark, tmp_path, monkeypatch):
+    meeting(monkeypatch, P.M, "train_detector", Barrier(2), 2)
+    assert P.periodic_retraining(spark, sf_dir("sf0.001"), str(tmp_path), rounds=1).count() > 2
+
+
 def test_training_metrics_add_up(spark, small, tmp_path):
     r = P.training_run_metrics(spark, sf_dir("sf0.001"), str(tmp_path)).first()
     assert r.tn + r.fp + r.fn + r.tp == r.test_events and r.fn + r.tp == r.test_attacks
