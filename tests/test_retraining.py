@@ -47,6 +47,15 @@ def test_weeks_are_worked_on_at_the_same_time(spark, tmp_path, monkeypatch):
     assert P.periodic_retraining(spark, sf_dir("sf0.001"), str(tmp_path), rounds=1).count() > 2
 
 
+def test_models_are_fitted_at_the_same_time(spark, small, monkeypatch):
+    point = Barrier(3)
+    meeting(monkeypatch, P.M, "train_detector", point, 1)
+    meeting(monkeypatch, P.M.OneClassBoundary, "fit", point, 1)
+    meeting(monkeypatch, P.M.SequenceReconstruction, "fit", point, 1)
+    models = P.PL.fit(P._prepared(spark, sf_dir("sf0.001"), sequences=True), P.QUERY_PARAMS)
+    assert models.classifier is not None and models.seq is not None and models.err_divisor > 0
+
+
 def test_training_metrics_add_up(spark, small, tmp_path):
     r = P.training_run_metrics(spark, sf_dir("sf0.001"), str(tmp_path)).first()
     assert r.tn + r.fp + r.fn + r.tp == r.test_events and r.fn + r.tp == r.test_attacks
