@@ -83,3 +83,19 @@ def test_totals_are_worked_out_a_few_rows_at_a_time(spark):
     rows = spark.createDataFrame([([float(i), 1.0],) for i in range(3_500)], "x array<double>").coalesce(1)
     total = array_total(rows, "x", lambda x: np.append(x.sum(axis=0), len(x) > 1_000))
     assert total.tolist() == [3_499 * 3_500 / 2, 3_500, 0]
+
+
+def test_live_features_read_a_stored_series(spark, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    def seen(rows, prior):
+        assert all("/live-" in path for df in (rows, prior) for path in df.inputFiles())
+        assert rows.count() + prior.count() == log.join(new.select("entity_id").distinct(), "entity_id", "left_semi").count()
+        raise Stop
+
+    log = P.log_events(spark, sf_dir("sf0.001"))
+    new = log.orderBy(F.col("timestamp").desc(), "event_id").limit(5)
+    monkeypatch.setattr(P.FE, "build_features", seen)
+    with pytest.raises(Stop):
+        P.score_live_rows(None, log.join(new, "event_id", "left_anti"), new, new)
